@@ -142,7 +142,9 @@ def genre_decade_scores_supported(
     return scores.filter(F.col("titles") >= min_titles)
 
 
-SCORE_ORDER = (F.desc_nulls_last("weighted_avg"), F.asc("genre"))
+def score_order() -> list:
+    """Score descending (null scores last), then genre ascending."""
+    return [F.desc_nulls_last("weighted_avg"), F.asc("genre")]
 
 
 def top_genres_by_decade(
@@ -164,7 +166,7 @@ def top_genres_by_decade(
     """
     supported = genre_decade_scores_supported(titles, ratings, min_titles, years, width, unique_keys)
     if ties == "break":
-        best = top_n_per_group(supported, ["decade"], list(SCORE_ORDER), k)
+        best = top_n_per_group(supported, ["decade"], score_order(), k)
         return best.select("decade", "rank", "genre", "weighted_avg")
     if ties == "keep":
         best = top_n_with_ties(supported, ["decade"], [F.desc_nulls_last("weighted_avg")], k)
@@ -200,7 +202,7 @@ def sort_genre_scores(
     works on a small, bounded table.
     """
     supported = genre_decade_scores_supported(titles, ratings, min_titles, years, width, unique_keys)
-    ordered = number_rows(supported, [F.asc("decade"), *SCORE_ORDER])
+    ordered = number_rows(supported, [F.asc("decade"), *score_order()])
     return ordered.select("position", "decade", "genre", "weighted_avg")
 
 
