@@ -37,9 +37,8 @@ class Catalogue:
 
     @classmethod
     def lenient(cls, spark: SparkSession, catalogue_dir: str) -> Catalogue:
-        """Leniently parsed tables, read lazily; copies still present."""
-        tables = {t: parse_lenient(read_table(spark, catalogue_dir, t), t) for t in QUESTION_COLUMNS}
-        return cls(tables[TITLE_BASICS], tables[TITLE_RATINGS], tables[TITLE_CREW], tables[NAME_BASICS])
+        """Leniently parsed tables, each read lazily on first use; copies still present."""
+        return LazyCatalogue(spark, catalogue_dir)
 
     @classmethod
     def load_once(
@@ -76,3 +75,23 @@ class Catalogue:
         """Drop cached copies made by :meth:`load_once`."""
         for df in (self.title_basics, self.title_ratings, self.title_crew, self.name_basics):
             df.unpersist()
+
+
+class LazyCatalogue(Catalogue):
+    """A lenient catalogue that opens a table only when an analysis asks for it."""
+
+    def __init__(self, spark: SparkSession, catalogue_dir: str):
+        self._spark = spark
+        self._dir = catalogue_dir
+        self._tables: dict[str, DataFrame] = {}
+        self.unique_keys = False
+
+    def _get(self, table: str) -> DataFrame:
+        if table not in self._tables:
+            self._tables[table] = parse_lenient(read_table(self._spark, self._dir, table), table)
+        return self._tables[table]
+
+    title_basics = property(lambda self: self._get(TITLE_BASICS))
+    title_ratings = property(lambda self: self._get(TITLE_RATINGS))
+    title_crew = property(lambda self: self._get(TITLE_CREW))
+    name_basics = property(lambda self: self._get(NAME_BASICS))

@@ -14,21 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.lists import union_lists
-from marquee.functions.years import Period, period_label, period_labels
+from marquee.functions.years import Period, in_any_period, period_label, period_labels
 from marquee.operators.aggregates import count_by_key, mean_by_key
-from marquee.operators.dedupe import distinct_by_key
+from marquee.operators.dedupe import distinct_by_key, distinct_rows
 from marquee.operators.generators import explode_list, explode_with_position
 from marquee.operators.joins import BROADCAST_ROW_LIMIT, join_names, row_count_at_most
 from marquee.operators.ranking import top_k
-from marquee.plans.titles import MIN_VOTES, RATING_ABOVE, WINDOWS, filter_year_windows, qualifying_ratings
+from marquee.plans.titles import MIN_VOTES, RATING_ABOVE, WINDOWS, qualifying_ratings
 
 # Defaults of the director question: at least 3 qualifying credits, best 10.
 MIN_CREDITS = 3
 TOP_PEOPLE = 10
 
 
-def _unique(df: DataFrame, key: str, unique_keys: bool) -> DataFrame:
-    return df if unique_keys else distinct_by_key(df, key)
+def _unique(df: DataFrame, key: str, unique_keys: bool, joined: bool = True) -> DataFrame:
+    """Remove copies unless the table is known to have none; ``joined`` when a join on ``key`` follows."""
+    if unique_keys:
+        return df
+    return distinct_by_key(df, key) if joined else distinct_rows(df)
 
 
 def named_people(names: DataFrame, unique_keys: bool = False) -> DataFrame:
@@ -42,7 +45,7 @@ def named_people(names: DataFrame, unique_keys: bool = False) -> DataFrame:
 
 
 def _credits(crew: DataFrame, role: str, unique_keys: bool) -> DataFrame:
-    rows = _unique(crew.filter(F.col(role).isNotNull()).select("tconst", role), "tconst", unique_keys)
+    rows = _unique(crew.filter(F.col(role).isNotNull()).select("tconst", role), "tconst", unique_keys, joined=False)
     return explode_with_position(rows, role, "nconst", "tconst")
 
 
@@ -61,12 +64,12 @@ def filter_credited_titles(crew: DataFrame, unique_keys: bool = False) -> DataFr
     kept = crew.filter(F.col("directors").isNotNull() | F.col("writers").isNotNull()).select(
         "tconst", "directors", "writers"
     )
-    return _unique(kept, "tconst", unique_keys)
+    return _unique(kept, "tconst", unique_keys, joined=False)
 
 
 def title_crew_members(crew: DataFrame, unique_keys: bool = False) -> DataFrame:
     """Per title, the distinct union of directors and writers in order of first appearance."""
-    rows = _unique(crew.select("tconst", "directors", "writers"), "tconst", unique_keys)
+    rows = _unique(crew.select("tconst", "directors", "writers"), "tconst", unique_keys, joined=False)
     return rows.select("tconst", union_lists(F.col("directors"), F.col("writers")).alias("members"))
 
 
@@ -111,8 +114,8 @@ def qualifying_director_credits(
     if unique_keys:
         joined = directed.join(qualifying, "tconst")
     elif row_count_at_most(qualifying, max_broadcast_rows):
-        joined = directed.join(F.broadcast(distinct_by_key(qualifying, "tconst")), "tconst")
-        joined = distinct_by_key(joined, "tconst")
+        joined = directed.join(F.broadcast(distinct_rows(qualifying)), "tconst")
+        joined = distinct_rows(joined)
     else:
         joined = distinct_by_key(directed, "tconst").join(distinct_by_key(qualifying, "tconst"), "tconst")
     exploded = joined.select(
@@ -166,10 +169,11 @@ def window_crew(
 ) -> DataFrame:
     """Crew rows of titles starting in any of the periods; crew without a title drops out.
 
-    Both sides are de-duplicated by hash partitioning on the title id, so the
-    semi join that follows needs no further exchange.
+    A semi join never multiplies rows, so copies on the titles side need no
+    removal; crew copies are removed by a shuffle on the title id that the
+    join then reuses.
     """
-    keys = filter_year_windows(titles, periods, unique_keys).select("tconst")
+    keys = titles.filter(in_any_period(F.col("startYear"), periods)).select("tconst")
     rows = _unique(crew.select("tconst", "directors", "writers"), "tconst", unique_keys)
     return rows.join(keys, "tconst", "left_semi")
 

@@ -17,7 +17,7 @@ from marquee.functions.lists import is_non_empty
 from marquee.functions.ratios import tenths
 from marquee.functions.years import Period, decade, in_period
 from marquee.operators.aggregates import approx_distinct, approx_quartiles, period_delta, summary_stats, weighted_mean
-from marquee.operators.dedupe import distinct_by_key
+from marquee.operators.dedupe import distinct_by_key, distinct_rows
 from marquee.operators.generators import explode_distinct
 from marquee.operators.ranking import collect_ranked, number_rows, top_k, top_n_per_group, top_n_with_ties
 
@@ -34,8 +34,11 @@ MIN_TITLES = 5
 TOP_PER_DECADE = 3
 
 
-def _unique(df: DataFrame, key: str, unique_keys: bool) -> DataFrame:
-    return df if unique_keys else distinct_by_key(df, key)
+def _unique(df: DataFrame, key: str, unique_keys: bool, joined: bool = True) -> DataFrame:
+    """Remove copies unless the table is known to have none; ``joined`` when a join on ``key`` follows."""
+    if unique_keys:
+        return df
+    return distinct_by_key(df, key) if joined else distinct_rows(df)
 
 
 # ---------------------------------------------------------------------------
@@ -61,7 +64,7 @@ def genre_growth_all(
         & is_non_empty(F.col("genres"))
         & (in_period(year, before) | in_period(year, after))
     ).select("tconst", "startYear", "genres")
-    kept = _unique(kept, "tconst", unique_keys)
+    kept = _unique(kept, "tconst", unique_keys, joined=False)
     per_genre = explode_distinct(kept, "genres", "genre", "startYear")
     return period_delta(per_genre, "genre", "startYear", before, after).select("genre", "before", "after", "growth")
 
@@ -213,7 +216,7 @@ def sort_genre_scores(
 def title_genres(titles: DataFrame, unique_keys: bool = False) -> DataFrame:
     """One row per distinct genre token of each title."""
     kept = titles.filter(F.col("genres").isNotNull()).select("tconst", "genres")
-    return explode_distinct(_unique(kept, "tconst", unique_keys), "genres", "genre", "tconst")
+    return explode_distinct(_unique(kept, "tconst", unique_keys, joined=False), "genres", "genre", "tconst")
 
 
 def rating_stats_by_genre(titles: DataFrame, ratings: DataFrame, unique_keys: bool = False) -> DataFrame:

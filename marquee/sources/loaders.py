@@ -36,7 +36,7 @@ from marquee.functions.parsing import (
     strict_rating,
     text_field,
 )
-from marquee.operators.dedupe import distinct_by_key
+from marquee.operators.dedupe import distinct_rows
 from marquee.schemas import (
     INTEGER_COLUMNS,
     KEY_COLUMN,
@@ -139,7 +139,7 @@ def validation_report(raw_data: DataFrame, table: str) -> DataFrame:
     """
     key = KEY_COLUMN[table]
     bad = with_problems(raw_data, table).filter(F.size("problems") > 0)
-    bad = distinct_by_key(bad, key)
+    bad = distinct_rows(bad)
     return bad.select(
         F.lit(table).alias("table_name"),
         F.col(key).alias("key"),
@@ -176,11 +176,10 @@ def load_strict(raw_data: DataFrame, table: str, fail_fast: bool = False) -> Str
     ``rejected`` keeps the raw fields and a ``problems`` array naming every
     broken rule. With ``fail_fast`` any invalid row makes the job fail instead.
     """
-    key = KEY_COLUMN[table]
     checked = with_problems(raw_data, table)
     if fail_fast:
         checked = fail_on_first_problem(checked, table)
-    checked = distinct_by_key(checked, key)
+    checked = distinct_rows(checked)
     typed, rejected = _split_checked(checked, table)
     return StrictLoad(table, checked, typed, rejected)
 
@@ -230,7 +229,7 @@ def load_table_strict(
 def load_table_lenient(spark: SparkSession, catalogue_dir: str, table: str) -> DataFrame:
     """Leniently parsed table with one row per distinct data row."""
     raw = read_table(spark, catalogue_dir, table)
-    return distinct_by_key(parse_lenient(raw, table), KEY_COLUMN[table])
+    return distinct_rows(parse_lenient(raw, table))
 
 
 # ---------------------------------------------------------------------------
