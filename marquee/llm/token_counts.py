@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,10 @@ OVERLAP = 1 << 8
 def token_starts(path: str, text: str) -> list[int]:
     """Where each token of ``text`` starts, in characters."""
     if path.endswith(".model"):
-        return [p.begin for p in load(path).encode(text, return_type="proto").pieces]
+        # This library counts in bytes.
+        begins = (np.frombuffer(text.encode(), dtype=np.uint8) & 0xC0) != 0x80
+        character = np.append(np.cumsum(begins) - 1, len(text))
+        return [int(character[p.begin]) for p in load(path).encode(text, return_type="proto").pieces]
     return [start for start, _ in load(path).encode(text, add_special_tokens=False).offsets]
 
 
