@@ -8,6 +8,7 @@ neighbours of a place change. The tokens of a word are kept for later documents
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 import os
 import re
@@ -27,66 +28,71 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # A text may be cut before a space that follows anything but white space: no match reaches over such a place.
 CUT = re.compile(r"(?<=\S)(?= )")
 SPACES = re.compile(r"\s ")
+BYTES = [bytes([b]) for b in range(256)]
 # Cut pieces whose tokens a worker keeps; beyond that it starts anew.
 KEPT_PIECES = 500_000
 
 
-def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
-    """The token ids of each word: the lowest-ranked merge comes first, and of equal ones the leftmost."""
-    parts, ends, starts = [], [], []
+def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[bytes]]:
+    """The tokens of each word: the lowest-ranked merge comes first, and of equal ones the leftmost."""
+    get = ranks.get
+    # All words' bytes in a row, with None before, between and after words. A merged part leaves None, too.
+    parts: list[bytes | None] = [None]
+    bounds = [1]
+    places = defaultdict(list)
     for word in words:
-        starts.append(len(parts))
+        at = len(parts)
         if word in ranks:
             parts.append(word)
         else:
-            parts += [word[i : i + 1] for i in range(len(word))]
-        ends.append(len(parts))
+            parts += [BYTES[b] for b in word]
+            for i in range(len(word) - 1):
+                rank = get(word[i : i + 2])
+                if rank is not None:
+                    places[rank].append(at + i)
+        parts.append(None)
+        bounds.append(len(parts))
     after = list(range(1, len(parts) + 1))
     before = list(range(-1, len(parts) - 1))
-    word_end = [0] * len(parts)
-    places = defaultdict(list)
-    for start, end in zip(starts, ends):
-        for at in range(start, end):
-            word_end[at] = end
-            if at + 1 < end and (rank := ranks.get(parts[at] + parts[at + 1])) is not None:
-                places[rank].append(at)
     order = list(places)
     heapify(order)
     while order:
         rank = heappop(order)
         put_off = []
-        waiting_word = -1
+        waiting = -1
         for at in sorted(places.pop(rank, ())):
-            end = word_end[at]
-            if end == waiting_word:
+            if at < waiting:
                 put_off.append(at)
                 continue
-            right = after[at]
+            left, right = parts[at], after[at]
             # A place is out of date if one of its two parts has been merged with another neighbour.
-            if parts[at] is None or right >= end or ranks.get(joined := parts[at] + parts[right]) != rank:
+            if left is None or parts[right] is None or get(joined := left + parts[right]) != rank:
                 continue
             parts[at], parts[right] = joined, None
-            following = after[at] = after[right]
-            neighbours = []
-            if following < end:
-                before[following] = at
-                neighbours.append((at, joined + parts[following]))
-            if at > 0 and word_end[left := before[at]] == end:
-                neighbours.append((left, parts[left] + joined))
-            for place, pair in neighbours:
-                new = ranks.get(pair)
-                if new is not None:
-                    if new not in places:
-                        heappush(order, new)
-                    places[new].append(place)
-                    if new < rank:
-                        # The new pair goes first in this word; its other places with this rank wait.
-                        waiting_word = end
+            next_at, last_at = after[right], before[at]
+            after[at] = next_at
+            before[next_at] = at
+            lowest = rank
+            if (following := parts[next_at]) is not None and (new := get(joined + following)) is not None:
+                if new not in places:
+                    heappush(order, new)
+                places[new].append(at)
+                lowest = min(lowest, new)
+            if (leading := parts[last_at]) is not None and (new := get(leading + joined)) is not None:
+                if new not in places:
+                    heappush(order, new)
+                places[new].append(last_at)
+                lowest = min(lowest, new)
+            if lowest < rank:
+                # The new pair goes first in this word; the word's other places with this rank wait.
+                waiting = next_at
+                while parts[waiting] is not None:
+                    waiting = after[waiting]
         if put_off:
             if rank not in places:
                 heappush(order, rank)
             places[rank] += put_off
-    return [[ranks[p] for p in parts[start:end] if p is not None] for start, end in zip(starts, ends)]
+    return [[p for p in parts[start:end] if p is not None] for start, end in zip(bounds, bounds[1:])]
 
 
 class ByteBpe:
@@ -95,6 +101,7 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
+        self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         # \s is meant as Unicode's white space, without the control characters that Python adds.
         self.pattern = regex.compile(pattern.replace(r"[^\s", r"[^\p{White_Space}"))
         self.known: dict[str, bytes] = {}
@@ -106,6 +113,16 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit integers."""
+        # Millions of small lists without cycles: looking for cycles among them takes longer than the merges.
+        collects = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encode(texts)
+        finally:
+            if collects:
+                gc.enable()
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         cut = [CUT.split(t) if SPACES.search(t) else _at_spaces(t) for t in texts]
         new = set().union(*cut).difference(self.known)
         if len(self.known) + len(new) > KEPT_PIECES:
@@ -113,10 +130,8 @@ class ByteBpe:
             new = set().union(*cut)
         split = {piece: self.pattern.findall(piece) for piece in new}
         words = list(set().union(*split.values()))
-        ids = {
-            word: np.array(found, dtype="<u4").tobytes()
-            for word, found in zip(words, replay_merges([w.encode("utf-8", "replace") for w in words], self.ranks))
-        }
+        tokens = replay_merges([w.encode("utf-8", "replace") for w in words], self.ranks)
+        ids = {word: b"".join(map(self.packed.__getitem__, found)) for word, found in zip(words, tokens)}
         self.known.update((piece, b"".join(map(ids.__getitem__, found))) for piece, found in split.items())
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 

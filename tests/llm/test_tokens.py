@@ -89,7 +89,8 @@ def test_merges_whose_pair_comes_later_than_their_result():
             tokens[token] = len(tokens)
         library = tiktoken.Encoding("test", pat_str=r"[^ ]+", mergeable_ranks=tokens, special_tokens={})
         words = ["".join(draw.choice("abc") for _ in range(draw.randint(1, 14))) for _ in range(20)]
-        assert replay_merges([w.encode() for w in words], tokens) == [library.encode_ordinary(w) for w in words]
+        found = replay_merges([w.encode() for w in words], tokens)
+        assert [[tokens[t] for t in word] for word in found] == [library.encode_ordinary(w) for w in words]
 
 
 def test_round_trip_of_a_table(spark):
