@@ -67,7 +67,7 @@ def count_in_chunks(path: str, text: str, chunk: int = CHUNK, overlap: int = OVE
 
 @lru_cache(maxsize=2)
 def _lengths(path: str) -> Words:
-    return Words(path, len)
+    return Words(path, lambda ids: len(ids) // 4)
 
 
 def count_tokens(path: str, texts: list[str]) -> list[int]:

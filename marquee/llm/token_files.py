@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import written
-from marquee.llm.tokenizer import Words, drops_white_space, encode_all
+from marquee.llm.tokenizer import Words, drops_white_space, encode_all, vocabulary_size
 
 SEQUENCE = 2048
 SEQUENCES_A_BATCH = 256
@@ -38,13 +38,14 @@ def _place(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 class SequenceWriter:
-    """Writes documents' ids to one Arrow file as sequences of ``length``."""
+    """Writes documents' ids to one Arrow file as sequences of ``length``, in the integer type ``ids``."""
 
-    def __init__(self, sink, length: int = SEQUENCE):
+    def __init__(self, sink, ids: np.dtype, length: int = SEQUENCE):
         self.length, self.size = length, length * SEQUENCES_A_BATCH
         begins = pa.list_(pa.struct([("doc_id", pa.int64()), ("at", pa.int32())]))
+        self.ids = ids
         self.schema = pa.schema(
-            [("input_ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.bool_(), length)), ("documents", begins)]
+            [("input_ids", pa.list_(pa.from_numpy_dtype(ids), length)), ("mask", pa.list_(pa.bool_(), length)), ("documents", begins)]
         )
         self.file = pa.ipc.new_file(sink, self.schema)
         self.waiting, self.filled, self.begins = [], 0, []
@@ -63,7 +64,7 @@ class SequenceWriter:
     def _write(self, ids: np.ndarray) -> None:
         """Write one batch; only a file's last batch may be shorter and have its last sequence filled up."""
         sequences = -(-len(ids) // self.length)
-        filled = np.zeros(sequences * self.length, dtype=np.uint32)
+        filled = np.zeros(sequences * self.length, dtype=self.ids)
         filled[: len(ids)] = ids
         at = [[] for _ in range(sequences)]
         later = []
@@ -109,7 +110,7 @@ def read_documents(source):
 
 @lru_cache(maxsize=2)
 def _words(path: str) -> Words:
-    return Words(path, lambda ids: np.array(ids, dtype=np.uint32).tobytes())
+    return Words(path, bytes)
 
 
 def encode_documents(path: str, texts: list[str]) -> list[np.ndarray]:
@@ -138,7 +139,7 @@ def write_token_files(
             if writer is None:
                 place.create_dir(os.path.dirname(target), recursive=True)
                 sink = place.open_output_stream(target)
-                writer = SequenceWriter(sink)
+                writer = SequenceWriter(sink, np.min_scalar_type(max(vocabulary_size(path) - 1, end_id)))
             for doc_id, ids in zip(frame["id"], encode_documents(path, frame["text"].tolist())):
                 writer.add(None if pd.isna(doc_id) else int(doc_id), np.append(ids, np.uint32(end_id)))
                 total += len(ids) + 1

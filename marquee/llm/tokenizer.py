@@ -10,8 +10,10 @@ import json
 import os
 from functools import lru_cache
 
-# Words whose tokens a worker keeps; beyond that it starts anew.
-KEPT_WORDS = 600_000
+import numpy as np
+
+# Words after which a worker begins to forget those that it hasn't met again.
+KEPT_WORDS = 250_000
 
 
 @lru_cache(maxsize=2)
@@ -42,6 +44,11 @@ def drops_white_space(path: str) -> bool:
     return len(parts) == 4 and not tokenizer.encode(" \n ", add_special_tokens=False).ids
 
 
+def vocabulary_size(path: str) -> int:
+    """One more than the largest token id."""
+    return load(path).get_vocab_size() if not path.endswith(".model") else load(path).vocab_size()
+
+
 def encode_all(path: str, texts: list[str]) -> list[list[int]]:
     """Token ids of each text as the library gives them, without added special tokens."""
     tokenizer = load(path)
@@ -50,19 +57,55 @@ def encode_all(path: str, texts: list[str]) -> list[list[int]]:
     return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+@lru_cache(maxsize=2)
+def ignores_case(path: str) -> bool:
+    """Whether ASCII letters get the same tokens as capitals and as small letters."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    return encode_all(path, [letters])[0] == encode_all(path, [letters.upper()])[0]
+
+
+def encode_words(path: str, words: list[str]) -> list[bytes]:
+    """Token ids (unsigned 32-bit integers) of words without white space, by a tokenizer that drops white space.
+
+    Words that differ in a final full stop or comma only, or in case where that doesn't matter, are encoded once:
+    such a tokenizer splits between letters and points.
+    """
+    any_case = ignores_case(path)
+    stems, ends = [], []
+    for word in words:
+        end = ""
+        if word.isascii() and "<" not in word:
+            if any_case:
+                word = word.lower()
+            if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+                word, end = word[:-1], word[-1]
+        stems.append(word)
+        ends.append(end)
+    different = list({*stems, *ends})
+    ids = {w: np.array(found, dtype=np.uint32).tobytes() for w, found in zip(different, encode_all(path, different))}
+    return [ids[stem] + ids[end] for stem, end in zip(stems, ends)]
+
+
 class Words:
-    """``of_word(ids)`` for each word met so far, for texts cut at spaces and line ends."""
+    """The tokens of each word met lately, as ``of_ids`` makes them from the ids, for texts cut at spaces and line ends."""
 
-    def __init__(self, path: str, of_word):
-        self.path, self.of_word, self.known = path, of_word, {}
+    def __init__(self, path: str, of_ids):
+        self.path, self.of_ids = path, of_ids
+        self.known, self.before = {}, {}
 
     def split(self, texts: list[str]) -> list[list[str]]:
         """The words of each text; ``known`` has all of them afterwards."""
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*words).difference(self.known)
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known.clear()
-            new = set().union(*words)
-        new = list(new)
-        self.known.update(zip(new, map(self.of_word, encode_all(self.path, new))))
-        return words
+        texts = [t.replace("\n", " ").split(" ") for t in texts]
+        words = set().union(*texts)
+        if len(self.known) > KEPT_WORDS:
+            # Words that still occur move on, and those that don't are forgotten the next time.
+            self.known, self.before = {}, self.known
+        new = []
+        for word in words.difference(self.known):
+            tokens = self.before.get(word)
+            if tokens is None:
+                new.append(word)
+            else:
+                self.known[word] = tokens
+        self.known.update(zip(new, map(self.of_ids, encode_words(self.path, new))))
+        return texts

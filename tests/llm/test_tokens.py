@@ -62,7 +62,7 @@ def test_token_files_round_trip(spark, tmp_path, monkeypatch):
     assert found == expected
     with pa.memory_map(files.first()["file"]) as source:
         batch = pa.ipc.open_file(source).get_batch(0)
-        assert batch.schema.field("input_ids").type == pa.list_(pa.uint32(), 2048) and batch.schema.field("mask").type == pa.list_(pa.bool_(), 2048)
+        assert batch.schema.field("input_ids").type == pa.list_(pa.uint16(), 2048) and batch.schema.field("mask").type == pa.list_(pa.bool_(), 2048)
 
 
 def test_token_files_of_an_empty_table(spark, tmp_path):
