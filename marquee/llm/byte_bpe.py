@@ -8,7 +8,6 @@ neighbours of a place change. The tokens of a word are kept for later documents
 from __future__ import annotations
 
 import base64
-import gc
 import hashlib
 import os
 import re
@@ -23,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from marquee.llm.tables import without_cycle_search
+
 # How texts are split before merging, as published with the vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A text may be cut before a space that follows anything but white space: no match reaches over such a place.
@@ -113,14 +114,8 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit integers."""
-        # Millions of small lists without cycles: looking for cycles among them takes longer than the merges.
-        collects = gc.isenabled()
-        gc.disable()
-        try:
+        with without_cycle_search():
             return self._encode(texts)
-        finally:
-            if collects:
-                gc.enable()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         cut = [CUT.split(t) if SPACES.search(t) else _at_spaces(t) for t in texts]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gc
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +30,15 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 def remainder(key: Column, divisor: int) -> Column:
     """crc32 of the key written as text, modulo ``divisor``: a split that depends on the key alone."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % divisor
+
+
+@contextmanager
+def without_cycle_search():
+    """Pause Python's search for reference cycles, which takes long where millions of small objects have none."""
+    collects = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if collects:
+            gc.enable()

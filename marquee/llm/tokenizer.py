@@ -12,8 +12,11 @@ from functools import lru_cache
 
 import numpy as np
 
+from marquee.llm.tables import without_cycle_search
+
 # Words after which a worker begins to forget those that it hasn't met again.
 KEPT_WORDS = 250_000
+ENCODED_AT_ONCE = 10_000
 
 
 @lru_cache(maxsize=2)
@@ -82,7 +85,10 @@ def encode_words(path: str, words: list[str]) -> list[bytes]:
         stems.append(word)
         ends.append(end)
     different = list({*stems, *ends})
-    ids = {w: np.array(found, dtype=np.uint32).tobytes() for w, found in zip(different, encode_all(path, different))}
+    ids = {}
+    for at in range(0, len(different), ENCODED_AT_ONCE):
+        part = different[at : at + ENCODED_AT_ONCE]
+        ids.update((w, np.array(found, dtype=np.uint32).tobytes()) for w, found in zip(part, encode_all(path, part)))
     return [ids[stem] + ids[end] for stem, end in zip(stems, ends)]
 
 
@@ -95,6 +101,10 @@ class Words:
 
     def split(self, texts: list[str]) -> list[list[str]]:
         """The words of each text; ``known`` has all of them afterwards."""
+        with without_cycle_search():
+            return self._split(texts)
+
+    def _split(self, texts: list[str]) -> list[list[str]]:
         texts = [t.replace("\n", " ").split(" ") for t in texts]
         words = set().union(*texts)
         if len(self.known) > KEPT_WORDS:
