@@ -97,4 +97,4 @@ def list_field(c: Column) -> Column:
 
 def is_header(first_column: Column, name: str) -> Column:
     """True for a copy of the header line, recognised by its first column."""
-    return first_column == name
+    return first_column.eqNullSafe(name)

@@ -130,13 +130,13 @@ def summary_stats(
     return out.drop("_s1", "_s2", "_median")
 
 
-def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, rsd: float = 0.01, as_name: str = "n") -> DataFrame:
-    """Per group, a HyperLogLog++ estimate of the number of distinct values.
+def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, lg_size: int = 14, as_name: str = "n") -> DataFrame:
+    """Per group, a HyperLogLog estimate of the number of distinct values, nearly exact for small groups.
 
     Only fixed-size sketches cross the shuffle, and copies of a row do not need
-    to be removed first. ``rsd`` is the relative standard deviation.
+    to be removed first. With 2^14 places (``lg_size``) the standard error is under 1%.
     """
-    return df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias(as_name))
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(lg_size))).alias(as_name))
 
 
 def approx_quartiles(

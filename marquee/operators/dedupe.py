@@ -27,3 +27,10 @@ def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per distinct row."""
     return df.distinct()
+
+
+def unique(df: DataFrame, key: str, unique_keys: bool, joined: bool = True) -> DataFrame:
+    """Remove copies unless the table is known to have none; ``joined`` when a join on ``key`` follows."""
+    if unique_keys:
+        return df
+    return distinct_by_key(df, key) if joined else distinct_rows(df)

@@ -1,50 +1,12 @@
-"""Row filters. Each is a single predicate, so Catalyst pushes it to the scan."""
+"""Filters shared by several analyses."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.lists import is_non_empty
-from marquee.functions.years import Period, in_any_period, in_period
-
-
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def filter_in_list(df: DataFrame, column: str | Column, values: Iterable[str]) -> DataFrame:
-    """Keep rows whose column equals one of the values exactly; null never matches."""
-    return df.filter(_col(column).isin(list(values)))
-
-
-def filter_not_null(df: DataFrame, column: str | Column) -> DataFrame:
-    """Keep rows where the column is not null."""
-    return df.filter(_col(column).isNotNull())
-
-
-def filter_any_not_null(df: DataFrame, *columns: str) -> DataFrame:
-    """Keep rows where at least one of the columns is not null."""
-    return df.dropna(how="all", subset=list(columns))
-
-
-def filter_non_empty_list(df: DataFrame, column: str | Column) -> DataFrame:
-    """Keep rows whose list column holds at least one element."""
-    return df.filter(is_non_empty(_col(column)))
-
-
-def filter_year_range(df: DataFrame, column: str | Column, lo: int, hi: int) -> DataFrame:
-    """Keep rows with ``lo <= year <= hi``; a null year never matches."""
-    return df.filter(in_period(_col(column), (lo, hi)))
-
-
-def filter_year_ranges(df: DataFrame, column: str | Column, periods: Sequence[Period]) -> DataFrame:
-    """Keep rows whose year lies in at least one inclusive period."""
-    return df.filter(in_any_period(_col(column), periods))
-
 
 def filter_thresholds(
     df: DataFrame,
@@ -56,8 +18,3 @@ def filter_thresholds(
     """Keep ratings with ``votes >= min_votes`` and ``rating > rating_above``."""
     threshold = F.lit(Decimal(str(rating_above)))
     return df.filter((F.col(votes) >= min_votes) & (F.col(rating) > threshold))
-
-
-def filter_min_support(df: DataFrame, count_column: str, minimum: int) -> DataFrame:
-    """Keep groups whose size column is at least ``minimum``."""
-    return df.filter(F.col(count_column) >= minimum)

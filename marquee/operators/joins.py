@@ -19,8 +19,8 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; stops scanning past the bound."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows."""
+    return df.count() <= limit
 
 
 def join_checked(
@@ -42,11 +42,6 @@ def join_checked(
     return large.join(small, on=on, how=how)
 
 
-def join_semi(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Keep the rows of ``df`` whose key occurs in ``keys``; never multiplies rows."""
-    return df.join(keys.select(on), on=on, how="left_semi")
-
-
 def join_names(
     stats: DataFrame,
     names: DataFrame,
@@ -54,8 +49,11 @@ def join_names(
     name_column: str = "primaryName",
     as_name: str = "name",
 ) -> DataFrame:
-    """Attach a non-missing person name; ids without a named row drop out."""
+    """Attach a non-missing person name to ``stats``, which has one row per id; ids without a named row drop out.
+
+    Copies of people are removed after the join, when only those of ``stats`` are left.
+    """
     named = names.filter(F.col(name_column).isNotNull()).select(
         F.col(id_column), F.col(name_column).alias(as_name)
     )
-    return stats.join(named, on=id_column, how="inner")
+    return stats.join(named, on=id_column, how="inner").dropDuplicates([id_column])

@@ -47,12 +47,12 @@ class Catalogue:
         catalogue_dir: str,
         mode: str = "lenient",
         columns: dict[str, tuple[str, ...]] | None = None,
-        how: str = "persist",
+        how: str = "write",
     ) -> Catalogue:
         """Load each table once, keep only ``columns``, remove copies and keep the result for reuse.
 
         ``mode="lenient"`` parses leniently and materializes the pruned,
-        de-duplicated tables (``how``: persist or checkpoint). ``mode="strict"``
+        de-duplicated tables (``how``: write, persist or checkpoint). ``mode="strict"``
         runs the strict loaders, which write typed and quarantine tables under
         the shared checkpoint folder; the analyses then read the typed tables.
         """
@@ -72,7 +72,7 @@ class Catalogue:
         )
 
     def release(self) -> None:
-        """Drop cached copies made by :meth:`load_once`."""
+        """Drop the copies that :meth:`load_once` cached with ``how="persist"``."""
         for df in (self.title_basics, self.title_ratings, self.title_crew, self.name_basics):
             df.unpersist()
 

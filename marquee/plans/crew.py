@@ -16,36 +16,24 @@ from pyspark.sql import functions as F
 from marquee.functions.lists import union_lists
 from marquee.functions.years import Period, in_any_period, period_label, period_labels
 from marquee.operators.aggregates import count_by_key, mean_by_key
-from marquee.operators.dedupe import distinct_by_key, distinct_rows
+from marquee.operators.dedupe import distinct_by_key, distinct_rows, unique
 from marquee.operators.generators import explode_list, explode_with_position
 from marquee.operators.joins import BROADCAST_ROW_LIMIT, join_names, row_count_at_most
 from marquee.operators.ranking import top_k
 from marquee.plans.titles import MIN_VOTES, RATING_ABOVE, WINDOWS, qualifying_ratings
+from marquee.sources.storage import materialize
 
 # Defaults of the director question: at least 3 qualifying credits, best 10.
 MIN_CREDITS = 3
 TOP_PEOPLE = 10
 
 
-def _unique(df: DataFrame, key: str, unique_keys: bool, joined: bool = True) -> DataFrame:
-    """Remove copies unless the table is known to have none; ``joined`` when a join on ``key`` follows."""
-    if unique_keys:
-        return df
-    return distinct_by_key(df, key) if joined else distinct_rows(df)
-
-
-def named_people(names: DataFrame, unique_keys: bool = False) -> DataFrame:
-    """People with a non-missing name: nconst, primaryName."""
-    named = names.filter(F.col("primaryName").isNotNull()).select("nconst", "primaryName")
-    return _unique(named, "nconst", unique_keys)
-
-
 # ---------------------------------------------------------------------------
 # Credits
 
 
 def _credits(crew: DataFrame, role: str, unique_keys: bool) -> DataFrame:
-    rows = _unique(crew.filter(F.col(role).isNotNull()).select("tconst", role), "tconst", unique_keys, joined=False)
+    rows = unique(crew.filter(F.col(role).isNotNull()).select("tconst", role), "tconst", unique_keys, joined=False)
     return explode_with_position(rows, role, "nconst", "tconst")
 
 
@@ -64,12 +52,12 @@ def filter_credited_titles(crew: DataFrame, unique_keys: bool = False) -> DataFr
     kept = crew.filter(F.col("directors").isNotNull() | F.col("writers").isNotNull()).select(
         "tconst", "directors", "writers"
     )
-    return _unique(kept, "tconst", unique_keys, joined=False)
+    return unique(kept, "tconst", unique_keys, joined=False)
 
 
 def title_crew_members(crew: DataFrame, unique_keys: bool = False) -> DataFrame:
     """Per title, the distinct union of directors and writers in order of first appearance."""
-    rows = _unique(crew.select("tconst", "directors", "writers"), "tconst", unique_keys, joined=False)
+    rows = unique(crew.select("tconst", "directors", "writers"), "tconst", unique_keys, joined=False)
     return rows.select("tconst", union_lists(F.col("directors"), F.col("writers")).alias("members"))
 
 
@@ -85,8 +73,7 @@ def crew_member_pairs(crew: DataFrame, unique_keys: bool = False) -> DataFrame:
 def director_credit_counts(crew: DataFrame, names: DataFrame, unique_keys: bool = False) -> DataFrame:
     """Director entries per named person (repeats on a title count each time)."""
     counts = count_by_key(director_credits(crew, unique_keys), "nconst", as_name="credits")
-    named = named_people(names, unique_keys)
-    return join_names(counts, named).select("nconst", "name", "credits")
+    return join_names(counts, names).select("nconst", "name", "credits")
 
 
 # ---------------------------------------------------------------------------
@@ -154,8 +141,10 @@ def top_directors(
     without a name drop out before the cut. Columns: rank, nconst, name, avg_rating.
     """
     stats = director_rating_stats(crew, ratings, min_votes, rating_above, unique_keys)
-    supported = stats.filter(F.col("credits") >= min_titles)
-    named = join_names(supported, named_people(names, unique_keys))
+    supported = materialize(stats.filter(F.col("credits") >= min_titles), "write")
+    if row_count_at_most(supported, BROADCAST_ROW_LIMIT):
+        supported = F.broadcast(supported)
+    named = join_names(supported, names)
     ranked = top_k(named, [F.desc("avg_rating"), F.asc("name"), F.asc("nconst")], k)
     return ranked.select("rank", "nconst", "name", "avg_rating")
 
@@ -174,7 +163,7 @@ def window_crew(
     join then reuses.
     """
     keys = titles.filter(in_any_period(F.col("startYear"), periods)).select("tconst")
-    rows = _unique(crew.select("tconst", "directors", "writers"), "tconst", unique_keys)
+    rows = unique(crew.select("tconst", "directors", "writers"), "tconst", unique_keys)
     return rows.join(keys, "tconst", "left_semi")
 
 
@@ -182,7 +171,8 @@ def crew_contributions(
     crew: DataFrame, titles: DataFrame, periods: Sequence[Period] = WINDOWS, unique_keys: bool = False
 ) -> DataFrame:
     """Per person, the number of distinct titles directed or written within the periods."""
-    members = window_crew(crew, titles, periods, unique_keys).select(
+    credited = crew.filter(F.col("directors").isNotNull() | F.col("writers").isNotNull())
+    members = window_crew(credited, titles, periods, unique_keys).select(
         "tconst", union_lists(F.col("directors"), F.col("writers")).alias("members")
     )
     return count_by_key(explode_list(members, "members", "nconst"), "nconst", as_name="contributions")
@@ -202,7 +192,7 @@ def prolific_crew(
     Columns: rank, nconst, name, contributions.
     """
     counts = crew_contributions(crew, titles, periods, unique_keys)
-    named = join_names(counts, named_people(names, unique_keys))
+    named = join_names(counts, names)
     ranked = top_k(named, [F.desc("contributions"), F.asc("name"), F.asc("nconst")], k)
     return ranked.select("rank", "nconst", "name", "contributions")
 
@@ -211,12 +201,12 @@ def approx_contributors_by_window(
     crew: DataFrame,
     titles: DataFrame,
     periods: Sequence[Period] = WINDOWS,
-    rsd: float = 0.01,
+    lg_size: int = 14,
     unique_keys: bool = False,
 ) -> DataFrame:
     """Per period: exact number of titles with a crew row and an estimate of distinct people.
 
-    Distinct people are estimated with HyperLogLog++ sketches merged across
+    Distinct people are estimated with HyperLogLog sketches merged across
     partitions; a title in two overlapping periods counts in both. Every period
     gets a row, with zeros when it has no titles.
     """
@@ -224,15 +214,15 @@ def approx_contributors_by_window(
     labelled = titles.select("tconst", period_labels(F.col("startYear"), periods).alias("periods")).filter(
         F.size("periods") > 0
     )
-    labelled = _unique(labelled, "tconst", unique_keys)
-    rows = _unique(crew.select("tconst", "directors", "writers"), "tconst", unique_keys)
+    labelled = unique(labelled, "tconst", unique_keys)
+    rows = unique(crew.select("tconst", "directors", "writers"), "tconst", unique_keys)
     joined = labelled.join(rows, "tconst").select(
         F.explode("periods").alias("period"), union_lists(F.col("directors"), F.col("writers")).alias("members")
     )
     people = joined.select("period", F.posexplode_outer("members").alias("pos", "nconst"))
     stats = people.groupBy("period").agg(
         F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("titles"),
-        F.approx_count_distinct("nconst", rsd).alias("people"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("nconst", F.lit(lg_size))).alias("people"),
     )
     labels = spark.createDataFrame([(period_label(p),) for p in periods], "period string").distinct()
     return (

@@ -17,7 +17,7 @@ from marquee.functions.lists import is_non_empty
 from marquee.functions.ratios import tenths
 from marquee.functions.years import Period, decade, in_period
 from marquee.operators.aggregates import approx_distinct, approx_quartiles, period_delta, summary_stats, weighted_mean
-from marquee.operators.dedupe import distinct_by_key, distinct_rows
+from marquee.operators.dedupe import unique
 from marquee.operators.generators import explode_distinct
 from marquee.operators.ranking import collect_ranked, number_rows, top_k, top_n_per_group, top_n_with_ties
 
@@ -34,13 +34,6 @@ MIN_TITLES = 5
 TOP_PER_DECADE = 3
 
 
-def _unique(df: DataFrame, key: str, unique_keys: bool, joined: bool = True) -> DataFrame:
-    """Remove copies unless the table is known to have none; ``joined`` when a join on ``key`` follows."""
-    if unique_keys:
-        return df
-    return distinct_by_key(df, key) if joined else distinct_rows(df)
-
-
 # ---------------------------------------------------------------------------
 # Growth between two periods
 
@@ -64,7 +57,7 @@ def genre_growth_all(
         & is_non_empty(F.col("genres"))
         & (in_period(year, before) | in_period(year, after))
     ).select("tconst", "startYear", "genres")
-    kept = _unique(kept, "tconst", unique_keys, joined=False)
+    kept = unique(kept, "tconst", unique_keys, joined=False)
     per_genre = explode_distinct(kept, "genres", "genre", "startYear")
     return period_delta(per_genre, "genre", "startYear", before, after).select("genre", "before", "after", "growth")
 
@@ -104,7 +97,7 @@ def rated_title_genres(
     rated = ratings.filter(F.col("averageRating").isNotNull() & F.col("numVotes").isNotNull()).select(
         "tconst", "averageRating", "numVotes"
     )
-    joined = _unique(kept, "tconst", unique_keys).join(_unique(rated, "tconst", unique_keys), "tconst")
+    joined = unique(kept, "tconst", unique_keys).join(unique(rated, "tconst", unique_keys), "tconst")
     return explode_distinct(
         joined,
         "genres",
@@ -216,13 +209,13 @@ def sort_genre_scores(
 def title_genres(titles: DataFrame, unique_keys: bool = False) -> DataFrame:
     """One row per distinct genre token of each title."""
     kept = titles.filter(F.col("genres").isNotNull()).select("tconst", "genres")
-    return explode_distinct(_unique(kept, "tconst", unique_keys, joined=False), "genres", "genre", "tconst")
+    return explode_distinct(unique(kept, "tconst", unique_keys, joined=False), "genres", "genre", "tconst")
 
 
 def rating_stats_by_genre(titles: DataFrame, ratings: DataFrame, unique_keys: bool = False) -> DataFrame:
     """Per genre: rated titles, mean, median and both standard deviations of the rating."""
-    kept = _unique(titles.filter(F.col("genres").isNotNull()).select("tconst", "genres"), "tconst", unique_keys)
-    rated = _unique(
+    kept = unique(titles.filter(F.col("genres").isNotNull()).select("tconst", "genres"), "tconst", unique_keys)
+    rated = unique(
         ratings.filter(F.col("averageRating").isNotNull()).select("tconst", "averageRating"), "tconst", unique_keys
     )
     rows = explode_distinct(kept.join(rated, "tconst"), "genres", "genre", "averageRating")
@@ -230,11 +223,11 @@ def rating_stats_by_genre(titles: DataFrame, ratings: DataFrame, unique_keys: bo
     return stats.select("genre", "titles", "mean", "median", "stddev_pop", "stddev_samp")
 
 
-def approx_genre_title_counts(titles: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_genre_title_counts(titles: DataFrame, lg_size: int = 14) -> DataFrame:
     """Per genre, an estimate of the distinct titles carrying it (copies need no removal)."""
     kept = titles.filter(F.col("genres").isNotNull()).select("tconst", "genres")
     rows = explode_distinct(kept, "genres", "genre", "tconst")
-    return approx_distinct(rows, ["genre"], "tconst", rsd, as_name="titles")
+    return approx_distinct(rows, ["genre"], "tconst", lg_size, as_name="titles")
 
 
 def rating_quantiles_by_decade(
@@ -245,8 +238,8 @@ def rating_quantiles_by_decade(
     unique_keys: bool = False,
 ) -> DataFrame:
     """Per start decade: exact count and approximate quartiles of the rating of rated titles."""
-    kept = _unique(titles.filter(F.col("startYear").isNotNull()).select("tconst", "startYear"), "tconst", unique_keys)
-    rated = _unique(
+    kept = unique(titles.filter(F.col("startYear").isNotNull()).select("tconst", "startYear"), "tconst", unique_keys)
+    rated = unique(
         ratings.filter(F.col("averageRating").isNotNull()).select("tconst", "averageRating"), "tconst", unique_keys
     )
     rows = kept.join(rated, "tconst").select(

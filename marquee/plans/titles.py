@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.years import Period, decade, in_any_period, in_period
 from marquee.operators.aggregates import count_by_key, summary_stats
-from marquee.operators.dedupe import distinct_by_key, distinct_rows
+from marquee.operators.dedupe import unique
 from marquee.operators.filters import filter_thresholds
 
 # Default windows of the crew questions.
@@ -23,31 +23,24 @@ MIN_VOTES = 10000
 RATING_ABOVE = 8.5
 
 
-def _unique(df: DataFrame, key: str, unique_keys: bool, joined: bool = True) -> DataFrame:
-    """Remove copies unless the table is known to have none; ``joined`` when a join on ``key`` follows."""
-    if unique_keys:
-        return df
-    return distinct_by_key(df, key) if joined else distinct_rows(df)
-
-
 def filter_title_types(
     titles: DataFrame, title_types: Sequence[str] = ("movie", "tvSeries"), unique_keys: bool = False
 ) -> DataFrame:
     """Titles whose type equals one of ``title_types`` exactly."""
     kept = titles.filter(F.col("titleType").isin(list(title_types))).select("tconst", "titleType")
-    return _unique(kept, "tconst", unique_keys, joined=False)
+    return unique(kept, "tconst", unique_keys, joined=False)
 
 
 def filter_titles_with_genres(titles: DataFrame, unique_keys: bool = False) -> DataFrame:
     """Titles with a genres value, and the parsed genre list."""
     kept = titles.filter(F.col("genres").isNotNull()).select("tconst", "genres")
-    return _unique(kept, "tconst", unique_keys, joined=False)
+    return unique(kept, "tconst", unique_keys, joined=False)
 
 
 def filter_year_range(titles: DataFrame, lo: int = 1900, hi: int = 2029, unique_keys: bool = False) -> DataFrame:
     """Titles with ``lo <= startYear <= hi``."""
     kept = titles.filter(in_period(F.col("startYear"), (lo, hi))).select("tconst", "startYear")
-    return _unique(kept, "tconst", unique_keys, joined=False)
+    return unique(kept, "tconst", unique_keys, joined=False)
 
 
 def filter_year_windows(
@@ -55,7 +48,7 @@ def filter_year_windows(
 ) -> DataFrame:
     """Titles whose start year lies in at least one of the inclusive periods."""
     kept = titles.filter(in_any_period(F.col("startYear"), periods)).select("tconst", "startYear")
-    return _unique(kept, "tconst", unique_keys, joined=False)
+    return unique(kept, "tconst", unique_keys, joined=False)
 
 
 def qualifying_ratings(ratings: DataFrame, min_votes: int = MIN_VOTES, rating_above: float = RATING_ABOVE) -> DataFrame:
@@ -69,19 +62,19 @@ def filter_qualifying_ratings(
     ratings: DataFrame, min_votes: int = MIN_VOTES, rating_above: float = RATING_ABOVE, unique_keys: bool = False
 ) -> DataFrame:
     """Ratings with ``numVotes >= min_votes`` and ``averageRating > rating_above``."""
-    return _unique(qualifying_ratings(ratings, min_votes, rating_above), "tconst", unique_keys, joined=False)
+    return unique(qualifying_ratings(ratings, min_votes, rating_above), "tconst", unique_keys, joined=False)
 
 
 def rated_titles(titles: DataFrame, ratings: DataFrame, unique_keys: bool = False) -> DataFrame:
     """Titles present in both tables with their rating; columns tconst, titleType, startYear, averageRating, numVotes."""
-    t = _unique(titles.select("tconst", "titleType", "startYear"), "tconst", unique_keys)
-    r = _unique(ratings.select("tconst", "averageRating", "numVotes"), "tconst", unique_keys)
+    t = unique(titles.select("tconst", "titleType", "startYear"), "tconst", unique_keys)
+    r = unique(ratings.select("tconst", "averageRating", "numVotes"), "tconst", unique_keys)
     return t.join(r, "tconst").select("tconst", "titleType", "startYear", "averageRating", "numVotes")
 
 
 def titles_by_decade(titles: DataFrame, width: int = 10, unique_keys: bool = False) -> DataFrame:
     """Number of titles per start decade; titles without a start year are left out."""
-    kept = _unique(
+    kept = unique(
         titles.filter(F.col("startYear").isNotNull()).select("tconst", "startYear"), "tconst", unique_keys, joined=False
     )
     rows = kept.select(decade(F.col("startYear"), width).cast("int").alias("decade"))
@@ -90,7 +83,7 @@ def titles_by_decade(titles: DataFrame, width: int = 10, unique_keys: bool = Fal
 
 def titles_by_type_and_year(titles: DataFrame, unique_keys: bool = False) -> DataFrame:
     """Number of titles per (titleType, startYear); a missing type or year is its own group."""
-    kept = _unique(titles.select("tconst", "titleType", "startYear"), "tconst", unique_keys, joined=False)
+    kept = unique(titles.select("tconst", "titleType", "startYear"), "tconst", unique_keys, joined=False)
     return count_by_key(kept, "titleType", "startYear", as_name="titles")
 
 
@@ -99,5 +92,5 @@ def runtime_stats_by_type(titles: DataFrame, unique_keys: bool = False) -> DataF
     kept = titles.filter(F.col("runtimeMinutes").isNotNull() & F.col("titleType").isNotNull()).select(
         "tconst", "titleType", "runtimeMinutes"
     )
-    stats = summary_stats(_unique(kept, "tconst", unique_keys, joined=False), ["titleType"], F.col("runtimeMinutes"), scale=1)
+    stats = summary_stats(unique(kept, "tconst", unique_keys, joined=False), ["titleType"], F.col("runtimeMinutes"), scale=1)
     return stats.select("titleType", "titles", "mean", "median", "stddev_pop", "stddev_samp")

@@ -97,19 +97,3 @@ RATING_TYPE = DecimalType(3, 1)
 def raw_schema(table: str) -> StructType:
     """All-text schema of a raw table."""
     return StructType([StructField(c, StringType(), True) for c in RAW_COLUMNS[table]])
-
-
-def typed_schema(table: str) -> StructType:
-    """Schema of a parsed table."""
-    fields = []
-    for name in RAW_COLUMNS[table]:
-        if name in INTEGER_COLUMNS[table]:
-            dtype = IntegerType()
-        elif name in RATING_COLUMNS[table]:
-            dtype = RATING_TYPE
-        elif name in LIST_COLUMNS[table]:
-            dtype = ArrayType(StringType(), True)
-        else:
-            dtype = StringType()
-        fields.append(StructField(name, dtype, True))
-    return StructType(fields)

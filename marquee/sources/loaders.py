@@ -23,7 +23,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from marquee.functions.parsing import (
     integer_field,
@@ -46,13 +45,15 @@ from marquee.schemas import (
     REQUIRED_COLUMNS,
     TABLES,
 )
-from marquee.sources.raw import read_raw, read_table, table_path
+from marquee.sources.raw import drop_header_lines, read_raw, read_table, table_path
 from marquee.sources.storage import new_run_dir
+from marquee.sources.tsv import EXTRA_FIELDS
 
 # Problem labels reported for a field that breaks a strict rule.
 ABSENT = "absent"
 REQUIRED = "required"
 BAD_NUMBER = "bad_number"
+TOO_MANY = "too_many_fields"
 
 
 # ---------------------------------------------------------------------------
@@ -108,11 +109,18 @@ def row_problems(table: str) -> Column:
             problem.alias("problem"),
         )
         entries.append(F.when(problem.isNotNull(), entry))
+    extra = F.col(EXTRA_FIELDS)
+    too_many = F.struct(
+        F.lit(EXTRA_FIELDS).alias("column_name"), extra.alias("value"), F.lit(TOO_MANY).alias("problem")
+    )
+    entries.append(F.when(extra.isNotNull(), too_many))
     return F.filter(F.array(*entries), lambda e: e.isNotNull())
 
 
 def with_problems(raw: DataFrame, table: str) -> DataFrame:
     """Raw rows with their ``problems`` array."""
+    if EXTRA_FIELDS not in raw.columns:
+        raw = raw.withColumn(EXTRA_FIELDS, F.lit(None).cast("string"))
     return raw.withColumn("problems", row_problems(table))
 
 
@@ -185,27 +193,23 @@ def load_strict(raw_data: DataFrame, table: str, fail_fast: bool = False) -> Str
 
 
 def write_strict(load: StrictLoad, output_dir: str) -> StrictLoad:
-    """Write the typed table and the quarantine table under ``output_dir``.
-
-    The validated rows are computed once (persisted) and feed both writes.
-    """
-    typed_path = f"{output_dir}/typed/{load.table}"
-    rejected_path = f"{output_dir}/quarantine/{load.table}"
-    checked = load.checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        typed, rejected = _split_checked(checked, load.table)
-        typed.write.mode("errorifexists").parquet(typed_path)
-        rejected.write.mode("errorifexists").parquet(rejected_path)
-    finally:
-        checked.unpersist()
-    spark = checked.sparkSession
+    """Write the checked rows under ``output_dir`` once: typed valid rows and raw invalid rows, in a folder each."""
+    table, path = load.table, f"{output_dir}/{load.table}"
+    valid = F.size("problems") == 0
+    typed = F.struct(*[_parsed(table, c, strict=True).alias(c) for c in RAW_COLUMNS[table]])
+    rejected = F.struct(F.lit(table).alias("table_name"), *RAW_COLUMNS[table], EXTRA_FIELDS, "problems")
+    rows = load.checked.select(
+        valid.alias("valid"), F.when(valid, typed).alias("typed"), F.when(~valid, rejected).alias("rejected")
+    )
+    rows.write.mode("errorifexists").partitionBy("valid").parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return StrictLoad(
-        load.table,
+        table,
         load.checked,
-        spark.read.parquet(typed_path),
-        spark.read.parquet(rejected_path),
-        typed_path,
-        rejected_path,
+        written.filter("valid").select("typed.*"),
+        written.filter("not valid").select("rejected.*"),
+        f"{path}/valid=true",
+        f"{path}/valid=false",
     )
 
 
@@ -259,11 +263,13 @@ def load_all_strict(
     """
     out = output_dir or new_run_dir(spark, "load")
     loads: dict[str, StrictLoad] = {}
-    parts = []
+    counts = ("rows_read", "header_lines", "rows_loaded", "rows_rejected")
+    # A row of zeros for each table, so that empty ones are reported, too.
+    parts = [spark.createDataFrame([(t, 0, 0, 0, 0) for t in TABLES], ["table_name", *counts])]
     for table in TABLES:
         key = KEY_COLUMN[table]
         raw = read_raw(spark, table_path(spark, catalogue_dir, table), table)
-        data = raw.filter(F.col(key) != F.lit(key))
+        data = drop_header_lines(raw, table)
         load = write_strict(load_strict(data, table, fail_fast=fail_fast), out)
         loads[table] = load
         zero = F.lit(0).cast("bigint")
@@ -297,7 +303,6 @@ def load_all_strict(
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
-    counts = ("rows_read", "header_lines", "rows_loaded", "rows_rejected")
     report = union.groupBy("table_name").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
     return CatalogueLoad(loads, report)
 
@@ -306,23 +311,16 @@ def load_all_strict(
 # Key uniqueness
 
 
-def duplicate_keys(raw_data: DataFrame, table: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def duplicate_keys(raw_data: DataFrame, table: str) -> DataFrame:
     """Keys occurring in two or more data rows, with ``copies`` and distinct ``versions``.
 
-    First a count per key (map-side combined, so even a key holding a third of
-    the table costs one partial row per task) finds the repeated keys; only the
-    rows of those keys are then grouped by their full content.
+    Rows are counted by key and a digest of their content, then by key. Both counts are combined before
+    they are shuffled, so a key that holds a third of the table costs a row for each version and task.
     """
-    from marquee.operators.joins import join_checked
-
     key = KEY_COLUMN[table]
-    columns = list(RAW_COLUMNS[table])
-    repeated = (
-        raw_data.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2).select(key)
+    content = F.sha2(F.to_json(F.struct(*RAW_COLUMNS[table])), 256)
+    versions = raw_data.groupBy(key, content.alias("content")).agg(F.count(F.lit(1)).alias("n"))
+    copies = versions.groupBy(key).agg(
+        F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("versions")
     )
-    rows = join_checked(raw_data, repeated, on=key, how="left_semi", max_broadcast_rows=max_broadcast_rows)
-    versions = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
-    return versions.groupBy(key).agg(
-        F.sum("n").cast("bigint").alias("copies"),
-        F.count(F.lit(1)).cast("bigint").alias("versions"),
-    ).select(F.lit(table).alias("table_name"), F.col(key).alias("key"), "copies", "versions")
+    return copies.filter("copies >= 2").select(F.lit(table).alias("table_name"), F.col(key).alias("key"), "copies", "versions")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.parsing import is_header
 from marquee.schemas import KEY_COLUMN, RAW_COLUMNS, TSV_FILE_NAMES, raw_schema
-from marquee.sources.tsv import read_tsv_fields
+from marquee.sources.tsv import EXTRA_FIELDS, read_tsv_fields
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -40,11 +40,11 @@ def table_path(spark: SparkSession, catalogue_dir: str, table: str) -> str:
 
 
 def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """All-text rows of a table file, header lines included, copies included."""
+    """All-text rows of a table file, header lines and copies included, with what a line has too many in ``extra_fields``."""
     name = os.path.basename(path.rstrip("/"))
     if ".tsv" in name or ".txt" in name:
         return read_tsv_fields(spark, path, RAW_COLUMNS[table])
-    return spark.read.schema(raw_schema(table)).parquet(path)
+    return spark.read.schema(raw_schema(table)).parquet(path).withColumn(EXTRA_FIELDS, F.lit(None).cast("string"))
 
 
 def drop_header_lines(raw: DataFrame, table: str) -> DataFrame:

@@ -39,11 +39,16 @@ def materialize(df: DataFrame, how: str = "persist") -> DataFrame:
     """Compute a DataFrame once for several later uses.
 
     ``persist`` keeps it in executor memory and disk (lost blocks are recomputed
-    from lineage); ``checkpoint`` writes it to the shared checkpoint folder and
-    cuts the lineage; ``none`` returns it unchanged.
+    from lineage) until it is unpersisted; ``write`` puts a Parquet table under the
+    shared folder and reads that; ``checkpoint`` writes it to the shared checkpoint
+    folder and cuts the lineage; ``none`` returns it unchanged.
     """
     if how == "persist":
         return df.persist(StorageLevel.MEMORY_AND_DISK)
+    if how == "write":
+        path = new_run_dir(df.sparkSession, "table")
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
     if how == "checkpoint":
         shared_dir(df.sparkSession)
         return df.checkpoint(eager=True)

@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+# What a line has beyond its last column.
+EXTRA_FIELDS = "extra_fields"
+
+
 def tsv_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
@@ -60,13 +64,27 @@ def scan_tsv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     return df.filter(~is_header_row(columns))
 
 
-def read_tsv_fields(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Lines of tab-separated files split into text columns, fields kept exactly.
+def split_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The fields of text lines (column ``value``) in text columns, kept exactly.
 
-    Header lines are kept (they are data rows whose key equals its name);
-    fields beyond the line's end are null and extra fields are dropped.
+    Fields beyond the line's end are null. Fields beyond the last column are put into
+    ``extra_fields``, with their tabs. A header line whose names stand in another order, or
+    with other names beside the first column's, stops the job, as its columns would be mixed up.
     """
     fields = F.split(F.col("value"), "\t", -1)
     n = F.size(fields)
-    lines = spark.read.text(path)
-    return lines.select(*[F.when(n > i, fields[i]).alias(c) for i, c in enumerate(columns)])
+    key = columns[0]
+    other_header = F.col("value").contains(key) & F.array_contains(fields, key)
+    other_header = other_header & (F.col("value") != "\t".join(columns))
+    message = F.concat(F.lit("unexpected header line: "), F.col("value"))
+    checked = lines.filter(F.when(other_header, F.raise_error(message)).isNull())
+    extra = F.when(n > len(columns), F.array_join(F.slice(fields, len(columns) + 1, F.greatest(n, F.lit(1))), "\t"))
+    return checked.select(*[F.when(n > i, fields[i]).alias(c) for i, c in enumerate(columns)], extra.alias(EXTRA_FIELDS))
+
+
+def read_tsv_fields(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Lines of tab-separated files as :func:`split_lines` gives them.
+
+    Header lines are kept: they are rows whose key equals its name.
+    """
+    return split_lines(spark.read.text(path), columns)

@@ -14,11 +14,12 @@ every key in streaming state to remove them here would grow without bound.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.schemas import KEY_COLUMN, RAW_COLUMNS
+from marquee.schemas import RAW_COLUMNS
 from marquee.sources.loaders import parse_lenient
+from marquee.sources.raw import drop_header_lines
+from marquee.sources.tsv import split_lines
 
 
 def stream_table(
@@ -28,12 +29,8 @@ def stream_table(
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.load(source_dir)
-    fields = F.split(F.col("value"), "\t", -1)
-    n = F.size(fields)
-    raw = lines.select(*[F.when(n > i, fields[i]).alias(c) for i, c in enumerate(RAW_COLUMNS[table])])
-    key = KEY_COLUMN[table]
-    return parse_lenient(raw.filter(F.col(key) != F.lit(key)), table)
+    raw = split_lines(reader.load(source_dir), RAW_COLUMNS[table])
+    return parse_lenient(drop_header_lines(raw, table), table)
 
 
 def start_ingest(

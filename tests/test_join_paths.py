@@ -30,12 +30,13 @@ def test_qualifying_credits_broadcast_or_shuffle(spark, folder):
     assert _rows(broadcast) == _rows(shuffled)
 
 
-def test_duplicate_keys_broadcast_or_shuffle(spark, folder):
-    raw = read_table(spark, folder, TITLE_CREW)
-    assert _rows(duplicate_keys(raw, TITLE_CREW)) == _rows(duplicate_keys(raw, TITLE_CREW, max_broadcast_rows=0))
+def test_duplicate_keys_counts_copies_and_versions(spark):
+    rows = [("tt1", "nm1", None)] * 500 + [("tt2", "nm1", None), ("tt2", None, "nm1"), ("tt2", None, "nm1"), ("tt3", "nm1", "")]
+    raw = spark.createDataFrame(rows, "tconst string, directors string, writers string").repartition(4)
+    assert _rows(duplicate_keys(raw, TITLE_CREW)) == [("title_crew", "tt1", 500, 1), ("title_crew", "tt2", 3, 2)]
 
 
-@pytest.mark.parametrize("how", ["persist", "checkpoint"])
+@pytest.mark.parametrize("how", ["write", "persist", "checkpoint"])
 def test_report_over_tables_loaded_once(spark, folder, how):
     once = Catalogue.load_once(spark, folder, how=how)
     try:

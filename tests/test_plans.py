@@ -31,7 +31,7 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, folder):
     df = jobs.filter_year_range(spark, folder)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<tconst:string,startYear:string>" in plan
-    assert "PushedFilters" in plan and "Not(EqualTo(tconst,tconst))" in plan
+    assert "PushedFilters" in plan and "Not(EqualNullSafe(tconst,tconst))" in plan
 
 
 def test_global_top_k_is_not_a_full_sort(spark, folder):
