@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from marquee.llm.tables import without_cycle_search
+from marquee.llm.tables import in_parts, without_cycle_search
 
 # How texts are split before merging, as published with the vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,8 +30,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CUT = re.compile(r"(?<=\S)(?= )")
 SPACES = re.compile(r"\s ")
 BYTES = [bytes([b]) for b in range(256)]
-# Cut pieces whose tokens a worker keeps; beyond that it starts anew.
-KEPT_PIECES = 500_000
+# Cut pieces after which a worker begins to forget those that it hasn't met again.
+KEPT_PIECES = 250_000
 
 
 def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[bytes]]:
@@ -106,6 +106,7 @@ class ByteBpe:
         # \s is meant as Unicode's white space, without the control characters that Python adds.
         self.pattern = regex.compile(pattern.replace(r"[^\s", r"[^\p{White_Space}"))
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str) -> ByteBpe:
@@ -115,15 +116,19 @@ class ByteBpe:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit integers."""
         with without_cycle_search():
-            return self._encode(texts)
+            return [ids for part in in_parts(texts) for ids in self._encode(part)]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         cut = [CUT.split(t) if SPACES.search(t) else _at_spaces(t) for t in texts]
-        new = set().union(*cut).difference(self.known)
-        if len(self.known) + len(new) > KEPT_PIECES:
-            self.known.clear()
-            new = set().union(*cut)
-        split = {piece: self.pattern.findall(piece) for piece in new}
+        if len(self.known) > KEPT_PIECES:
+            # Pieces that still occur move on, and those that don't are forgotten the next time.
+            self.known, self.before = {}, self.known
+        split = {}
+        for piece in set().union(*cut).difference(self.known):
+            if piece in self.before:
+                self.known[piece] = self.before[piece]
+            else:
+                split[piece] = self.pattern.findall(piece)
         words = list(set().union(*split.values()))
         tokens = replay_merges([w.encode("utf-8", "replace") for w in words], self.ranks)
         ids = {word: b"".join(map(self.packed.__getitem__, found)) for word, found in zip(words, tokens)}

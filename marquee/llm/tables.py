@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,3 +43,16 @@ def without_cycle_search():
     finally:
         if collects:
             gc.enable()
+
+
+def in_parts(texts: list[str], characters: int = 2_000_000) -> Iterator[list[str]]:
+    """The texts in order, in lists of about so many characters, so that what is made of one list stays small."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text)
+        if size >= characters:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part

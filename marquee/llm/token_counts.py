@@ -74,9 +74,7 @@ def count_tokens(path: str, texts: list[str]) -> list[int]:
     """The number of tokens of each whole text."""
     usual = [t for t in texts if len(t) < HUGE]
     if drops_white_space(path):
-        lengths = _lengths(path)
-        split = lengths.split(usual)
-        counts = iter([sum(map(lengths.known.__getitem__, words)) for words in split])
+        counts = iter(_lengths(path).of_texts(usual, sum))
     else:
         counts = iter(map(len, encode_all(path, usual)))
     return [next(counts) if len(t) < HUGE else count_in_chunks(path, t) for t in texts]

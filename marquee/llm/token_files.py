@@ -116,9 +116,7 @@ def _words(path: str) -> Words:
 def encode_documents(path: str, texts: list[str]) -> list[np.ndarray]:
     """Token ids of each whole text."""
     if drops_white_space(path):
-        words = _words(path)
-        split = words.split(texts)
-        return [np.frombuffer(b"".join(map(words.known.__getitem__, w)), dtype=np.uint32) for w in split]
+        return [np.frombuffer(ids, dtype=np.uint32) for ids in _words(path).of_texts(texts, b"".join)]
     return [np.array(ids, dtype=np.uint32) for ids in encode_all(path, texts)]
 
 

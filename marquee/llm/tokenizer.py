@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from marquee.llm.tables import without_cycle_search
+from marquee.llm.tables import in_parts, without_cycle_search
 
 # Words after which a worker begins to forget those that it hasn't met again.
 KEPT_WORDS = 250_000
@@ -99,14 +99,18 @@ class Words:
         self.path, self.of_ids = path, of_ids
         self.known, self.before = {}, {}
 
-    def split(self, texts: list[str]) -> list[list[str]]:
-        """The words of each text; ``known`` has all of them afterwards."""
+    def of_texts(self, texts: list[str], join) -> list:
+        """``join`` of the tokens of each text's words, in order."""
+        found = []
         with without_cycle_search():
-            return self._split(texts)
-
-    def _split(self, texts: list[str]) -> list[list[str]]:
-        texts = [t.replace("\n", " ").split(" ") for t in texts]
-        words = set().union(*texts)
+            for part in in_parts(texts):
+                split = [t.replace("\n", " ").split(" ") for t in part]
+                self._meet(set().union(*split))
+                found += [join(map(self.known.__getitem__, words)) for words in split]
+        return found
+
+    def _meet(self, words: set[str]) -> None:
+        """See to it that ``known`` has all words."""
         if len(self.known) > KEPT_WORDS:
             # Words that still occur move on, and those that don't are forgotten the next time.
             self.known, self.before = {}, self.known
@@ -118,4 +122,3 @@ class Words:
             else:
                 self.known[word] = tokens
         self.known.update(zip(new, map(self.of_ids, encode_words(self.path, new))))
-        return texts
