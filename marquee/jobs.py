@@ -1,7 +1,8 @@
 """Runnable jobs: each reads a catalogue folder and runs one analysis.
 
 Every job is a function of ``(spark, catalogue_dir)`` returning a lazy
-DataFrame (loader jobs also write their typed and quarantine tables first).
+DataFrame. Loader jobs write their typed and quarantine tables first, and the reports and director
+rankings write or count small tables that decide how the rest is joined.
 ``catalogue_dir`` holds the four raw tables as all-text Parquet
 (``title_basics.parquet`` ...) or as the published tab-separated files
 (``title.basics.tsv[.gz]`` ...). Analyses read tables leniently unless the job
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import crew, genres, titles
+from marquee.plans import crew, genres, links, titles
 from marquee.plans.catalogue import Catalogue
 from marquee.plans.report import catalogue_report as _catalogue_report
 from marquee.schemas import NAME_BASICS, TABLES, TITLE_BASICS, TITLE_CREW, TITLE_RATINGS
@@ -39,6 +40,17 @@ def genre_growth_all(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     return genres.genre_growth_all(_lenient(spark, catalogue_dir).title_basics)
 
 
+def genre_growth_by_type(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Per title type and genre, counts in both periods and their difference."""
+    return genres.genre_growth_by_type(_lenient(spark, catalogue_dir).title_basics)
+
+
+def top_titles_by_genre(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """The 10 best-rated titles of each genre among titles with at least 10,000 votes."""
+    c = _lenient(spark, catalogue_dir)
+    return genres.top_titles_by_genre(c.title_basics, c.title_ratings)
+
+
 def top_genres_by_decade(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """Per decade 1900-2020s, the 3 best genres by vote-weighted rating (ties broken by genre)."""
     c = _lenient(spark, catalogue_dir)
@@ -258,6 +270,11 @@ def validate_rows(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     return out
 
 
+def find_dangling_ids(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Ids mentioned by one table that the table describing them lacks."""
+    return links.find_dangling_ids(_lenient(spark, catalogue_dir))
+
+
 def check_unique_keys(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """Ids occurring in more than one data row of their table, with copies and distinct versions."""
     parts = [loaders.duplicate_keys(read_table(spark, catalogue_dir, t), t) for t in TABLES]

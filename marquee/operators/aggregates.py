@@ -23,7 +23,7 @@ def count_by_key(df: DataFrame, *keys: str, as_name: str = "count") -> DataFrame
 
 def period_delta(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     year: str,
     before: Period,
     after: Period,
@@ -35,7 +35,7 @@ def period_delta(
     """
     y = F.col(year)
     return (
-        df.groupBy(key)
+        df.groupBy(*([key] if isinstance(key, str) else key))
         .agg(
             F.count_if(in_period(y, before)).alias("before"),
             F.count_if(in_period(y, after)).alias("after"),

@@ -38,6 +38,19 @@ TOP_PER_DECADE = 3
 # Growth between two periods
 
 
+def _growth_titles(
+    titles: DataFrame, title_types: Sequence[str], before: Period, after: Period, unique_keys: bool
+) -> DataFrame:
+    """Titles of the types with genres that start in either period."""
+    year = F.col("startYear")
+    kept = titles.filter(
+        F.col("titleType").isin(list(title_types))
+        & is_non_empty(F.col("genres"))
+        & (in_period(year, before) | in_period(year, after))
+    ).select("tconst", "titleType", "startYear", "genres")
+    return unique(kept, "tconst", unique_keys, joined=False)
+
+
 def genre_growth_all(
     titles: DataFrame,
     title_types: Sequence[str] = GROWTH_TYPES,
@@ -51,17 +64,25 @@ def genre_growth_all(
     either period count once per distinct genre. Columns: genre, before, after,
     growth.
     """
-    year = F.col("startYear")
-    kept = titles.filter(
-        F.col("titleType").isin(list(title_types))
-        & is_non_empty(F.col("genres"))
-        & (in_period(year, before) | in_period(year, after))
-    ).select("tconst", "startYear", "genres")
-    kept = unique(kept, "tconst", unique_keys, joined=False)
+    kept = _growth_titles(titles, title_types, before, after, unique_keys)
     per_genre = explode_distinct(kept, "genres", "genre", "startYear")
     return period_delta(per_genre, "genre", "startYear", before, after).select("genre", "before", "after", "growth")
 
 
+def genre_growth_by_type(
+    titles: DataFrame,
+    title_types: Sequence[str] = GROWTH_TYPES,
+    before: Period = GROWTH_BEFORE,
+    after: Period = GROWTH_AFTER,
+    unique_keys: bool = False,
+) -> DataFrame:
+    """:func:`genre_growth_all` for each title type by itself. Columns: titleType, genre, before, after, growth."""
+    kept = _growth_titles(titles, title_types, before, after, unique_keys)
+    per_genre = explode_distinct(kept, "genres", "genre", "titleType", "startYear")
+    counts = period_delta(per_genre, ["titleType", "genre"], "startYear", before, after)
+    return counts.select("titleType", "genre", "before", "after", "growth")
+
+
 def genre_growth(
     titles: DataFrame,
     title_types: Sequence[str] = GROWTH_TYPES,
@@ -246,3 +267,20 @@ def rating_quantiles_by_decade(
         decade(F.col("startYear"), width).cast("int").alias("decade"), "averageRating"
     )
     return approx_quartiles(rows, ["decade"], "averageRating", accuracy)
+
+
+def top_titles_by_genre(
+    titles: DataFrame, ratings: DataFrame, min_votes: int = 10_000, k: int = 10, unique_keys: bool = False
+) -> DataFrame:
+    """The k best-rated titles of each genre among titles with at least ``min_votes`` votes.
+
+    Order: averageRating and numVotes descending, tconst ascending. A title stands under each of its
+    genres. Columns: genre, rank, tconst, primaryTitle, averageRating, numVotes.
+    """
+    kept = titles.filter(is_non_empty(F.col("genres"))).select("tconst", "primaryTitle", "genres")
+    rated = ratings.filter(F.col("averageRating").isNotNull() & (F.col("numVotes") >= min_votes))
+    rated = rated.select("tconst", "averageRating", "numVotes")
+    joined = unique(kept, "tconst", unique_keys).join(unique(rated, "tconst", unique_keys), "tconst")
+    rows = explode_distinct(joined, "genres", "genre", "tconst", "primaryTitle", "averageRating", "numVotes")
+    best = top_n_per_group(rows, ["genre"], [F.desc("averageRating"), F.desc("numVotes"), F.asc("tconst")], k)
+    return best.select("genre", "rank", "tconst", "primaryTitle", "averageRating", "numVotes")
