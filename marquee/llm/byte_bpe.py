@@ -31,7 +31,7 @@ CUT = re.compile(r"(?<=\S)(?= )")
 SPACES = re.compile(r"\s ")
 BYTES = [bytes([b]) for b in range(256)]
 # Cut pieces after which a worker begins to forget those that it hasn't met again.
-KEPT_PIECES = 250_000
+KEPT_PIECES = 150_000
 
 
 def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[bytes]]:

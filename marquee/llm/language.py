@@ -25,7 +25,7 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 TEXTS_A_LANGUAGE = 500
 LANDMARKS = 128
 RIDGE = 1e-2
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 128
 
 
 def present(text: str | None) -> np.ndarray | None:
@@ -61,7 +61,10 @@ class LanguageModel:
         values, vectors = np.linalg.eigh(similarity(chosen, chosen).astype(np.float64))
         kept = values > 1e-6 * values[-1]
         to_features = vectors[:, kept] / np.sqrt(values[kept])
-        features = similarity(rows.astype(np.float32), chosen) @ to_features
+        near = [
+            similarity(rows[at : at + TEXTS_AT_ONCE].astype(np.float32), chosen) for at in range(0, len(rows), TEXTS_AT_ONCE)
+        ]
+        features = np.concatenate(near) @ to_features
         targets = np.where(np.array(langs)[:, None] == np.array(languages), 1.0, -1.0)
         # Languages count alike, however many texts each has.
         share = 1 / np.sqrt(len(languages) * (targets > 0).sum(0))[(targets > 0).argmax(1)][:, None]
@@ -69,16 +72,15 @@ class LanguageModel:
         solved = np.linalg.solve(a.T @ a + ridge * np.eye(a.shape[1]) / len(rows), a.T @ b)
         return cls(languages, chosen, (to_features @ solved).astype(np.float32))
 
-    def predict(self, texts) -> pd.DataFrame:
+    def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """lang_pred and score (0 to 1) of each text."""
-        there = [present(t) for t in texts]
-        langs, scores = np.full(len(there), UNKNOWN, dtype=object), np.zeros(len(there))
-        known = [i for i, t in enumerate(there) if t is not None]
-        for at in range(0, len(known), TEXTS_AT_ONCE):
-            part = known[at : at + TEXTS_AT_ONCE]
-            found = similarity(np.stack([there[i] for i in part]).astype(np.float32), self.landmarks) @ self.weights
-            langs[part] = np.array(self.languages, dtype=object)[found.argmax(1)]
-            scores[part] = np.clip((found.max(1) + 1) / 2, 0, 1)
+        langs, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            there = {at + i: p for i, t in enumerate(texts[at : at + TEXTS_AT_ONCE]) if (p := present(t)) is not None}
+            if there:
+                found = similarity(np.stack([*there.values()]).astype(np.float32), self.landmarks) @ self.weights
+                langs[[*there]] = np.array(self.languages, dtype=object)[found.argmax(1)]
+                scores[[*there]] = np.clip((found.max(1) + 1) / 2, 0, 1)
         return pd.DataFrame({"lang_pred": langs, "score": scores})
 
 
@@ -116,6 +118,6 @@ def predicted_language(model: LanguageModel | None, text: Column) -> Column:
 
     @pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return model.predict(texts)
+        return model.predict(texts.tolist())
 
     return predict(text)

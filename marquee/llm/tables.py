@@ -45,7 +45,7 @@ def without_cycle_search():
             gc.enable()
 
 
-def in_parts(texts: list[str], characters: int = 2_000_000) -> Iterator[list[str]]:
+def in_parts(texts: list[str], characters: int = 1_000_000) -> Iterator[list[str]]:
     """The texts in order, in lists of about so many characters, so that what is made of one list stays small."""
     part, size = [], 0
     for text in texts:
