@@ -192,7 +192,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         F.coalesce(F.try_parse_url(url_col, F.lit("HOST")), F.lit("")).alias("host"),
         F.coalesce(html_col, F.lit("")).alias("html"),
     )
-    low = written(unimportant_nodes(style_tree(rows)), "unimportant-nodes")
+    tree = written(style_tree(rows), "style-tree")
+    low = written(unimportant_nodes(tree), "unimportant-nodes")
     low = low.select(F.col("host").alias("_host"), "nodes")
     if (low.agg(F.sum(F.size("nodes"))).first()[0] or 0) <= BROADCAST_NODES:
         low = F.broadcast(low)
