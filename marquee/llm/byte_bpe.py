@@ -1,8 +1,8 @@
 """Byte-level BPE by replaying the merges over many words at once.
 
 All new words of a batch of documents are laid out byte by byte. An index says for each merge where in these
-words its pair stands. Merges are applied in rank order, each at all its places, and only the pairs with the
-neighbours of a place change. The tokens of a word are kept for later documents of the same worker.
+words its pair stands. Merges are applied in rank order, each at all its places at once, and only the pairs with
+the neighbours of a place change. The tokens of a word are kept for later documents of the same worker.
 """
 
 from __future__ import annotations
@@ -29,80 +29,140 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # A text may be cut before a space that follows anything but white space: no match reaches over such a place.
 CUT = re.compile(r"(?<=\S)(?= )")
 SPACES = re.compile(r"\s ")
-BYTES = [bytes([b]) for b in range(256)]
 # Cut pieces after which a worker begins to forget those that it hasn't met again.
-KEPT_PIECES = 150_000
-
-
-def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[bytes]]:
-    """The tokens of each word: the lowest-ranked merge comes first, and of equal ones the leftmost."""
-    get = ranks.get
-    # All words' bytes in a row, with None before, between and after words. A merged part leaves None, too.
-    parts: list[bytes | None] = [None]
-    bounds = [1]
-    places = defaultdict(list)
-    for word in words:
-        at = len(parts)
-        if word in ranks:
-            parts.append(word)
-        else:
-            parts += [BYTES[b] for b in word]
-            for i in range(len(word) - 1):
-                rank = get(word[i : i + 2])
-                if rank is not None:
-                    places[rank].append(at + i)
-        parts.append(None)
-        bounds.append(len(parts))
-    after = list(range(1, len(parts) + 1))
-    before = list(range(-1, len(parts) - 1))
-    order = list(places)
-    heapify(order)
-    while order:
-        rank = heappop(order)
-        put_off = []
-        waiting = -1
-        for at in sorted(places.pop(rank, ())):
-            if at < waiting:
-                put_off.append(at)
+KEPT_PIECES = 300_000
+# Texts of about so many characters have their new words merged together.
+MERGED_TOGETHER = 8_000_000
+
+
+class Merges:
+    """The merges of a vocabulary, for replaying them over words."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        # The number that stands between words, larger than any token's.
+        self.gap = max(ranks.values()) + 1
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)])
+        # Tokens that, once merged, can belong to a pair of a lower rank.
+        self.give_way = set()
+        pairs = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    pairs[left * (self.gap + 1) + right] = rank
+                    if rank < max(left, right):
+                        self.give_way.add(max(left, right))
+        # The last pair is larger than any that is looked up.
+        self.pairs = np.array(sorted(pairs) + [(self.gap + 1) ** 2])
+        self.merged = np.array([pairs[p] for p in sorted(pairs)] + [-1])
+        # Two places of such a token can overlap, as it ends in the way it begins.
+        self.overlaps = {r for t, r in ranks.items() if any(t[:n] == t[-n:] for n in range(1, len(t)))}
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the merge of each pair of tokens, -1 where there is none."""
+        pair = left * (self.gap + 1) + right
+        at = self.pairs.searchsorted(pair)
+        return np.where(self.pairs[at] == pair, self.merged[at], -1)
+
+    def replay(self, words: list[bytes]) -> list[bytes]:
+        """The token ids of each word as little-endian unsigned 32-bit integers."""
+        ends = np.cumsum([len(w) + 1 for w in words])
+        tokens = self.of_byte[np.frombuffer(b"\0" + b"\0".join(words) + b"\0", dtype=np.uint8)]
+        tokens[0] = tokens[ends] = self.gap
+        after = np.arange(1, len(tokens) + 1)
+        before = np.arange(-1, len(tokens) - 1)
+        # The rank of the pair that begins at each place, and the places by rank.
+        pending = np.append(self.rank(tokens[:-1], tokens[1:]), -1)
+        places = np.argsort(pending, kind="stable")
+        starts = pending[places].searchsorted(np.arange(self.gap + 1)).tolist()
+        later = defaultdict(list)
+        alone = set()
+        for rank in range(self.gap):
+            at = places[starts[rank] : starts[rank + 1]]
+            if rank in later:
+                at = np.concatenate([at, np.array(later.pop(rank))])
+            if not len(at):
                 continue
-            left, right = parts[at], after[at]
             # A place is out of date if one of its two parts has been merged with another neighbour.
-            if left is None or parts[right] is None or get(joined := left + parts[right]) != rank:
+            at = at[pending[at] == rank]
+            if rank in self.overlaps:
+                at = _leftmost(np.unique(at), after)
+            right = after[at]
+            following = after[right]
+            tokens[at] = rank
+            tokens[right] = -1
+            pending[right] = -1
+            after[at] = following
+            before[following] = at
+            if rank in self.give_way:
+                # Of two such places side by side, the second may have had to wait.
+                alone.update(ends.searchsorted(at[tokens[following] == rank]).tolist())
+            changed = np.concatenate([before[at], at])
+            new = self.rank(tokens[changed], tokens[after[changed]])
+            pending[changed] = new
+            for next_rank, place in zip(new.tolist(), changed.tolist()):
+                if next_rank > rank:
+                    later[next_rank].append(place)
+                elif next_rank >= 0:
+                    alone.add(int(ends.searchsorted(place)))
+        tokens[ends] = tokens[0] = -1
+        left = tokens >= 0
+        bounds = (4 * np.cumsum(left)[ends]).tolist()
+        ids = tokens[left].astype("<u4").tobytes()
+        found = [ids[start:end] for start, end in zip([0, *bounds], bounds)]
+        for word in alone:
+            found[word] = self.one_by_one(words[word])
+        return found
+
+    def one_by_one(self, word: bytes) -> bytes:
+        """As :meth:`replay`, for a word in which a merge makes way for one of lower rank."""
+        # An empty part stands after the word and, as the last of the list, before it. A merged part is empty, too.
+        parts = [*(word[i : i + 1] for i in range(len(word))), b""]
+        after = [*range(1, len(parts)), 0]
+        before = [-1, *range(len(word))]
+
+        def pair(at: int) -> tuple[int, int]:
+            left, right = parts[at], parts[after[at]]
+            return (self.ranks.get(left + right, self.gap) if left and right else self.gap), at
+
+        order = [p for p in map(pair, range(len(word))) if p[0] < self.gap]
+        heapify(order)
+        while order:
+            lowest = heappop(order)
+            at = lowest[1]
+            if pair(at) != lowest:
                 continue
-            parts[at], parts[right] = joined, None
-            next_at, last_at = after[right], before[at]
-            after[at] = next_at
-            before[next_at] = at
-            lowest = rank
-            if (following := parts[next_at]) is not None and (new := get(joined + following)) is not None:
-                if new not in places:
-                    heappush(order, new)
-                places[new].append(at)
-                lowest = min(lowest, new)
-            if (leading := parts[last_at]) is not None and (new := get(leading + joined)) is not None:
-                if new not in places:
-                    heappush(order, new)
-                places[new].append(last_at)
-                lowest = min(lowest, new)
-            if lowest < rank:
-                # The new pair goes first in this word; the word's other places with this rank wait.
-                waiting = next_at
-                while parts[waiting] is not None:
-                    waiting = after[waiting]
-        if put_off:
-            if rank not in places:
-                heappush(order, rank)
-            places[rank] += put_off
-    return [[p for p in parts[start:end] if p is not None] for start, end in zip(bounds, bounds[1:])]
+            right = after[at]
+            parts[at], parts[right] = parts[at] + parts[right], b""
+            after[at] = after[right]
+            before[after[right]] = at
+            for changed in (before[at], at):
+                if pair(changed)[0] < self.gap:
+                    heappush(order, pair(changed))
+        return np.array([self.ranks[p] for p in parts if p], dtype="<u4").tobytes()
+
+
+def _leftmost(places: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The places of a pair without those that overlap an earlier one that stays."""
+    if not (after[places[:-1]] == places[1:]).any():
+        return places
+    kept, taken = [], -1
+    for place, right in zip(places.tolist(), after[places].tolist()):
+        if place != taken:
+            kept.append(place)
+            taken = right
+    return np.array(kept)
 
 
 class ByteBpe:
     """Encodes and decodes with a vocabulary of byte strings and their ranks."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
-        self.ranks = ranks
-        self.bytes_of = {rank: token for token, rank in ranks.items()}
+        self.ranks, self.merges = ranks, Merges(ranks)
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+        self.tokens = np.full(self.merges.gap, None, dtype=object)
+        self.tokens[list(ranks.values())] = list(ranks)
         # \s is meant as Unicode's white space, without the control characters that Python adds.
         self.pattern = regex.compile(pattern.replace(r"[^\s", r"[^\p{White_Space}"))
         self.known: dict[str, bytes] = {}
@@ -115,29 +175,48 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit integers."""
+        found = []
         with without_cycle_search():
-            return [ids for part in in_parts(texts) for ids in self._encode(part)]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        cut = [CUT.split(t) if SPACES.search(t) else _at_spaces(t) for t in texts]
+            for together in in_parts(texts, MERGED_TOGETHER):
+                self._meet(together)
+                for part in in_parts(together):
+                    found += [b"".join(map(self.known.__getitem__, _pieces(text))) for text in part]
+        return found
+
+    def _meet(self, texts: list[str]) -> None:
+        """See to it that ``known`` has all pieces of the texts."""
         if len(self.known) > KEPT_PIECES:
             # Pieces that still occur move on, and those that don't are forgotten the next time.
             self.known, self.before = {}, self.known
         split = {}
-        for piece in set().union(*cut).difference(self.known):
-            if piece in self.before:
-                self.known[piece] = self.before[piece]
+        for part in in_parts(texts):
+            for piece in set().union(*map(_pieces, part)).difference(self.known, split):
+                if piece in self.before:
+                    self.known[piece] = self.before[piece]
+                else:
+                    split[piece] = self.pattern.findall(piece)
+        ids, words, new = {}, [], []
+        for word in set().union(*split.values()):
+            known = self.known.get(word) or self.before.get(word)
+            if known is None:
+                data = word.encode("utf-8", "replace")
+                known = self.packed.get(data)
+            if known is None:
+                words.append(word)
+                new.append(data)
             else:
-                split[piece] = self.pattern.findall(piece)
-        words = list(set().union(*split.values()))
-        tokens = replay_merges([w.encode("utf-8", "replace") for w in words], self.ranks)
-        ids = {word: b"".join(map(self.packed.__getitem__, found)) for word, found in zip(words, tokens)}
+                ids[word] = known
+        ids.update(zip(words, self.merges.replay(new)))
         self.known.update((piece, b"".join(map(ids.__getitem__, found))) for piece, found in split.items())
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that token ids stand for."""
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+        return b"".join(self.tokens[np.frombuffer(ids, dtype="<u4")].tolist())
+
+
+def _pieces(text: str) -> list[str]:
+    """The text, cut at such places that each piece can be encoded by itself."""
+    return CUT.split(text) if SPACES.search(text) else _at_spaces(text)
 
 
 def _at_spaces(text: str) -> list[str]:

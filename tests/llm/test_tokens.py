@@ -10,7 +10,7 @@ import tiktoken
 from llm.samples import ODD_TEXTS, sentences
 
 from marquee.llm import token_counts as counts
-from marquee.llm.byte_bpe import PATTERN, ByteBpe, byte_bpe_round_trip, replay_merges
+from marquee.llm.byte_bpe import PATTERN, ByteBpe, Merges, byte_bpe_round_trip
 from marquee.llm.token_counts import count_in_chunks, count_tokens, token_counts
 from marquee.llm.token_files import document_digests, write_token_files
 from marquee.llm.tokenizer import encode_all
@@ -83,14 +83,15 @@ def test_merges_whose_pair_comes_later_than_their_result():
     """Made-up ranks where a merge can make a pair of a lower rank, which then goes first."""
     draw = random.Random(4)
     for _ in range(150):
-        tokens = {bytes([b]): i for i, b in enumerate(b"abc")}
+        tokens = {bytes([b]): b for b in range(256)}
         more = {"".join(draw.choice("abc") for _ in range(draw.randint(2, 5))).encode() for _ in range(14)}
         for token in draw.sample(sorted(more), len(more)):
             tokens[token] = len(tokens)
         library = tiktoken.Encoding("test", pat_str=r"[^ ]+", mergeable_ranks=tokens, special_tokens={})
         words = ["".join(draw.choice("abc") for _ in range(draw.randint(1, 14))) for _ in range(20)]
-        found = replay_merges([w.encode() for w in words], tokens)
-        assert [[tokens[t] for t in word] for word in found] == [library.encode_ordinary(w) for w in words]
+        whole = [w.encode() for w in words]
+        found = [[tokens[w]] if w in tokens else np.frombuffer(ids, dtype="<u4").tolist() for w, ids in zip(whole, Merges(tokens).replay(whole))]
+        assert found == [library.encode_ordinary(w) for w in words]
 
 
 def test_round_trip_of_a_table(spark):
