@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import crew, genres, links, titles
+from marquee.plans import crew, genres, links, people, titles
 from marquee.plans.catalogue import Catalogue
 from marquee.plans.report import catalogue_report as _catalogue_report
 from marquee.schemas import NAME_BASICS, TABLES, TITLE_BASICS, TITLE_CREW, TITLE_RATINGS
@@ -91,6 +91,21 @@ def catalogue_report_strict(spark: SparkSession, catalogue_dir: str) -> DataFram
     return _catalogue_report(Catalogue.load_once(spark, catalogue_dir, mode="strict"))
 
 
+# ---------------------------------------------------------------------------
+# Titles and their people
+
+
+def title_sheet(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Every title with its facts, rating and the names of its directors and writers."""
+    return people.title_sheet(_lenient(spark, catalogue_dir))
+
+
+def closest_collaborators(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """For every director and writer, the person with whom they share the most titles."""
+    c = _lenient(spark, catalogue_dir)
+    return people.closest_collaborators(c.title_crew, c.name_basics)
+
+
 # ---------------------------------------------------------------------------
 # Intermediate results of the questions
 

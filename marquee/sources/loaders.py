@@ -19,6 +19,7 @@ that filters can run before the shuffle that removes them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,7 +48,7 @@ from marquee.schemas import (
 )
 from marquee.sources.raw import drop_header_lines, read_raw, read_table, table_path
 from marquee.sources.storage import new_run_dir
-from marquee.sources.tsv import EXTRA_FIELDS
+from marquee.sources.tsv import EXTRA_FIELDS, read_tsv_by_header
 
 # Problem labels reported for a field that breaks a strict rule.
 ABSENT = "absent"
@@ -236,6 +237,12 @@ def load_table_lenient(spark: SparkSession, catalogue_dir: str, table: str) -> D
     return distinct_rows(parse_lenient(raw, table))
 
 
+def load_files_by_header(spark: SparkSession, paths: Sequence[str], table: str) -> DataFrame:
+    """Leniently parsed rows of files that have the table's columns in any order, one row per distinct data row."""
+    raw = read_tsv_by_header(spark, paths, RAW_COLUMNS[table])
+    return distinct_rows(parse_lenient(drop_header_lines(raw, table), table))
+
+
 # ---------------------------------------------------------------------------
 # Load report over all four tables
 

@@ -19,6 +19,7 @@ Two readers are offered:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,3 +89,19 @@ def read_tsv_fields(spark: SparkSession, path: str, columns: Sequence[str]) -> D
     Header lines are kept: they are rows whose key equals its name.
     """
     return split_lines(spark.read.text(path), columns)
+
+
+def read_tsv_by_header(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Text columns of files whose columns stand in different orders, each found by its name in the file's header line.
+
+    A path may be a folder of files with the same header. Other columns are left out; a header without one of
+    ``columns`` is an error. Empty fields are null.
+    """
+    parts = []
+    for path in paths:
+        df = spark.read.csv(path, sep="\t", header=True, enforceSchema=False, quote="", escape="")
+        missing = [c for c in columns if c not in df.columns]
+        if missing:
+            raise ValueError(f"no column {', '.join(missing)} in the header of {path}")
+        parts.append(df.select(*columns))
+    return reduce(DataFrame.unionByName, parts)
