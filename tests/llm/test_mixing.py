@@ -49,6 +49,23 @@ def test_sample_has_the_target_shares(spark):
     assert counts["fr"] == 4000 and abs(counts["en"] - 4000) < 250
 
 
+def test_a_tiny_source_does_not_shrink_the_sample(spark):
+    text = F.lit("ten words are in this text for each one document")
+    rows = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), text.alias("text"), F.when(F.col("id") % 10 < 7, "en").otherwise("fr").alias("lang"),
+        F.concat(F.lit("s"), F.floor(F.sqrt(F.col("id") % 97))).alias("source"), F.lit("x").alias("mix"),
+    )
+    tiny = spark.createDataFrame([(-1, "five words and no more", "xx", "tiny", "x")], DOCS)
+    found = mix_corpus(rows.unionByName(tiny)).select("doc_id", "mix.*").cache()
+    assert found.filter("sampled").count() == pytest.approx(0.75 * 20_000, rel=0.02)
+    assert found.filter("doc_id = -1").first().probability == pytest.approx(1)
+    assert found.agg(F.min("probability")).first()[0] > 0.3
+    # Sources that are not kept whole have their target proportions: the power 0.8 of their tokens.
+    sums = found.groupBy("source").agg(F.sum("tokens").alias("all"), F.sum(F.col("tokens") * F.col("probability")).alias("kept")).collect()
+    ratios = [r.kept / r.all**0.8 for r in sums if r.kept < 0.999 * r.all]
+    assert len(ratios) > 3 and max(ratios) == pytest.approx(min(ratios), rel=1e-3)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None, "x"), (None, "", "en", "s", "x"), (2, "Licensed under x", "en", "s", "x"), (2, "Licensed under x", "en", "s", "x"), (3, "a b", "fr", None, "x")]
     found = mix_corpus(spark.createDataFrame(rows, DOCS)).select("doc_id", "mix.*").collect()
