@@ -5,7 +5,7 @@ classes are one node. A node matters for its presentation if pages fill it with
 content if they fill it with different texts; both are measured by entropy over the pages that have it. Nodes of
 low importance, such as menus that every page repeats, are removed from each page. Elements that are
 marked as navigation, adverts and the like go in any case, as their texts may differ on every page, and
-elements marked as the article stay.
+elements marked as the article stay, also inside a form or an element marked as something else.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ NODE = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+(?=>)|[^>]*)>|<[!?][^>]*>""", re.S
 )
 ATTRIBUTE = re.compile(r"([^\s=/>\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))")
+VALUE = re.compile(r"=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+)")
 WORD = re.compile(r"[a-z]+")
 # Elements without content, whose text is no prose, that run on in a line, and that the next one of their kind ends.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,8 +43,11 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 ENDED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
-NOT_TEXT = frozenset("head nav footer aside form button select dialog menu object canvas audio video".split()) | RAW
+NOT_TEXT = frozenset("head nav footer aside button select dialog menu object canvas audio video".split()) | RAW
 ARTICLE = frozenset("article main".split())
+# A form with one of these or so many words holds prose; other forms are left out.
+PROSE = frozenset("p blockquote pre".split()) | ARTICLE
+FORM_WORDS = 10
 # A class such as no-sidebar or has-ads says something about the page, not about the element.
 ABOUT_PAGE = frozenset("no has with without".split())
 # Words in class, id and role that mark an element as something other than the article.
@@ -52,6 +56,10 @@ MARKS = frozenset(
     " nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead contentinfo complementary search dialog alert"
     " comment comments disqus respond replies reply share sharing social related recommended newsletter subscribe subscription signup login pagination pager widget toolbar".split()
 )
+# Comments are often articles of their own.
+COMMENT = frozenset("comment comments reply replies respond".split())
+# Whether an element is left out: no, until an article begins in it, or with all that it has.
+KEPT, UNTIL_ARTICLE, LEFT_OUT = range(3)
 
 
 class Page:
@@ -60,8 +68,11 @@ class Page:
     def __init__(self, html: str):
         self.texts: list[tuple[int, str, bool]] = []
         self.children: dict[int, list[str]] = {0: []}
-        # Open elements: tag, style node, whether it is left out and whether it lies in an article.
-        self.open = [("", 0, False, False)]
+        # Open elements: tag, style node, whether it is left out, whether it lies in an article and whether in prose.
+        self.open = [("", 0, KEPT, False, False)]
+        # Open forms: their place in ``open`` and the number of texts before them; and the number of texts up to the last prose.
+        self.forms: list[tuple[int, int]] = []
+        self.prose = 0
         at = 0
         while match := NODE.search(html, at):
             self._text(html[at : match.start()])
@@ -77,11 +88,14 @@ class Page:
             else:
                 self._start(tag, match[3])
         self._text(html[at:])
+        self._close(1)
 
     def _text(self, text: str) -> None:
-        _, node, left_out, in_article = self.open[-1]
-        if text and not left_out:
+        _, node, left_out, in_article, in_prose = self.open[-1]
+        if text and left_out == KEPT:
             self.texts.append((node, unescape(text), in_article))
+            if in_prose and not text.isspace():
+                self.prose = len(self.texts)
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag not in INLINE:
@@ -90,36 +104,48 @@ class Page:
             return
         if tag in ENDED_BY_NEXT and self.open[-1][0] == tag:
             self.open.pop()
-        _, parent, left_out, in_article = self.open[-1]
+        _, parent, left_out, in_article, in_prose = self.open[-1]
         marks = {}
         if attributes.strip():
             marks = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in ATTRIBUTE.finditer(attributes)}
         style = " ".join([tag, *marks.get("class", "").split()])
         named = set(WORD.findall(" ".join(marks.get(k, "") for k in ("class", "id", "role"))))
-        hidden = re.search(r"(^|\s)hidden(\s|=|$)", attributes, re.I) or "display:none" in marks.get("style", "").replace(" ", "")
-        left_out = bool(
-            left_out
-            or tag in NOT_TEXT
-            or hidden
-            or named & MARKS and not named & ABOUT_PAGE and tag not in ARTICLE and tag not in ("html", "body")
-            or not in_article and (tag == "header" or "header" in named)
-        )
+        hidden = "hidden" in attributes.lower() and "hidden" in re.split(r"[\s/]+", VALUE.sub(" ", attributes).lower())
+        hidden = hidden or "display:none" in marks.get("style", "").replace(" ", "")
+        marked = (named & MARKS or not in_article and "header" in named) and not named & ABOUT_PAGE
+        is_article = tag in ARTICLE or marks.get("role") in ARTICLE
+        if left_out == UNTIL_ARTICLE and is_article and not in_article and not named & COMMENT:
+            left_out = KEPT
+        if hidden or tag in NOT_TEXT or tag == "header" and not in_article:
+            left_out = LEFT_OUT
+        elif marked and tag not in ARTICLE and tag not in ("html", "body"):
+            left_out = max(left_out, UNTIL_ARTICLE)
         if tag in INLINE:
             node = parent
         else:
             node = xxhash.xxh64_intdigest(style, parent & 0xFFFFFFFFFFFFFFFF) - (1 << 63)
             self.children.setdefault(parent, []).append(style)
             self.children.setdefault(node, [])
-        self.open.append((tag, node, left_out, in_article or tag in ARTICLE or marks.get("role") in ARTICLE))
+        if tag == "form":
+            self.forms.append((len(self.open), len(self.texts)))
+        self.open.append((tag, node, left_out, in_article or is_article, tag in PROSE or is_article or in_prose and tag != "form"))
 
     def _end(self, tag: str) -> None:
         if tag not in INLINE:
             self.texts.append((0, " ", True))
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
-                del self.open[i:]
+                self._close(i)
                 break
 
+    def _close(self, place: int) -> None:
+        """End the open elements from ``place`` on, and drop the texts of forms among them that hold no prose."""
+        del self.open[place:]
+        while self.forms and self.forms[-1][0] >= place:
+            _, start = self.forms.pop()
+            if self.prose <= start and len("".join(t for _, t, _ in self.texts[start:]).split()) < FORM_WORDS:
+                self.texts[start:] = [(0, " ", True)]
+
     def text(self, unimportant=frozenset()) -> str:
         """All texts but those of unimportant nodes outside the article, white space as one space."""
         return " ".join("".join(t for node, t, stays in self.texts if stays or node not in unimportant).split())

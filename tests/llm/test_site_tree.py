@@ -20,6 +20,12 @@ ARTICLE = "<article><h1>Title</h1><p>One <b>bo</b>ld &amp; two.<p>Three&nbsp;\n
         ("<p title=it's>yes</p> &lt;b&gt; 1 < 2 &eacute;", "yes <b> 1 < 2 é"),
         ("<p hidden>no</p><p style='display: none'>no</p><ul><li>a<li>b</ul></div></p>c", "a b c"),
         ("<p>" * 3000 + "deep", "deep"),
+        (f'<body><form id="page"><input><select><option>no</select><div>{ARTICLE}</div><button>no</button></form>', "Title One bold & two. Three four five"),
+        ("<form><div><p>yes</p></div><textarea>no</textarea></form><form><label>no</label><input></form>", "yes"),
+        ("<form><div>a body of ten words or more is no search box</div><button>no</button>", "a body of ten words or more is no search box"),
+        (f'<div class="overlay">no<div class="widget">{ARTICLE}</div>no</div>', "Title One bold & two. Three four five"),
+        ('<body class="fixed-header"><main>yes<div id="comments"><article>no</article></div></main><div id="comments"><article class="comment">no</article></div>', "yes"),
+        ('<article><a title="The hidden city">yes</a><i title=hidden>yes</i><b class="x"hidden>no</b><b hidden="">no</b></article>', "yesyes"),
     ],
 )
 def test_text_of_one_page(html, text):
