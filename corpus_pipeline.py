@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.byte_bpe import byte_bpe_round_trip
-from marquee.llm.language import UNKNOWN, fit_languages, predicted_language
+from marquee.llm.language import UNKNOWN, fit_languages, has_letters, predicted_language
 from marquee.llm.mixing import mix_corpus
 from marquee.llm.quality import keep_good
 from marquee.llm.simhash import drop_near_copies
@@ -24,8 +24,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that can be told, with that language as their ``lang``."""
-    found = docs.withColumn("lang", predicted_language(fit_languages(docs), F.col("text"))["lang_pred"])
+    """Documents in a language that can be told, with that language as their ``lang``.
+
+    Without any document to learn languages from, all texts with letters stay, with their ``lang`` as it is.
+    """
+    model = fit_languages(docs)
+    if model is None:
+        return docs.filter(has_letters(F.col("text")))
+    found = docs.withColumn("lang", predicted_language(model, F.col("text"))["lang_pred"])
     return found.filter(F.col("lang") != UNKNOWN)
 
 

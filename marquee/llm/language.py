@@ -111,6 +111,16 @@ def fit_languages(
     return LanguageModel.fit(places_of, [lang for lang, _ in found])
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has anything that its language could be told by; false for a missing text."""
+
+    @pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(NOT_LETTERS.sub("", t or "")) for t in texts], dtype=bool)
+
+    return found(text)
+
+
 def predicted_language(model: LanguageModel | None, text: Column) -> Column:
     """A struct of lang_pred and score for each text; ``und`` with score 0 for texts without letters or without a model."""
     if model is None:
