@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from html import unescape
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -167,15 +168,28 @@ def style_tree(pages: DataFrame) -> DataFrame:
     With m pages that have the node, a presentation or text that n of them share has the entropy log n / log m:
     0 if it is one page's own, 1 if all have it. Content matters by how far the mean entropy of the node's texts is from 1,
     presentation by the entropy of its distribution.
+
+    Copies of a page count once, as they would make its whole text look like a menu. Only where an article is
+    marked, which stays in any case, does each copy count.
     """
 
     def describe(frames):
         for frame in frames:
-            rows = [(host, *f) for host, html in zip(frame["host"], frame["html"]) for f in Page(html).features()]
-            yield pd.DataFrame(rows, columns=["host", "node", "kind", "value"])
-
-    features = pages.select("host", "html").mapInPandas(describe, "host string, node long, kind int, value long")
-    counted = features.groupBy("host", "node", "kind", "value").agg(F.count("*").cast("double").alias("n"))
+            rows = []
+            for host, html in zip(frame["host"], frame["html"]):
+                page = Page(html)
+                found = np.array(sorted(page.features()), dtype=np.int64)
+                has_article = any(stays and not text.isspace() for _, text, stays in page.texts)
+                rows.append((host, xxhash.xxh3_128_digest(found.tobytes()), has_article, *found.T))
+            yield pd.DataFrame(rows, columns=["host", "page", "has_article", "node", "kind", "value"])
+
+    columns = "host string, page binary, has_article boolean, node array<long>, kind array<long>, value array<long>"
+    described = pages.select("host", "html").mapInPandas(describe, columns)
+    features = F.arrays_zip("node", "kind", "value")
+    distinct = described.groupBy("host", "page", "has_article").agg(F.count("*").alias("copies"), F.first(features).alias("features"))
+    counts = F.when(F.col("has_article"), F.col("copies")).otherwise(1).alias("copies")
+    features = distinct.select("host", counts, F.inline("features"))
+    counted = features.groupBy("host", "node", "kind", "value").agg(F.sum("copies").cast("double").alias("n"))
 
     def over(kind: int, value):
         return F.sum(F.when(F.col("kind") == kind, value))

@@ -49,3 +49,10 @@ def test_branches_that_all_pages_repeat_are_removed(spark):
 def test_repeated_articles_stay(spark):
     rows = [(i, f"http://site.example/{i}", f"<body><div>Menu</div>{ARTICLE}", "x", "y") for i in range(40)]
     assert {r.text for r in extract_text(spark.createDataFrame(rows, SCHEMA)).collect()} == {"Title One bold & two. Three four five"}
+
+
+@pytest.mark.parametrize("groups", [1, 5])
+def test_copies_of_a_page_without_an_article_keep_their_text(spark, groups):
+    rows = [(i, f"http://site.example/{i}", f"<body><div><p>Story {i % groups} is told here.</p></div>", "x", "y") for i in range(200)]
+    found = extract_text(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(found) == 200 and all(r.text == f"Story {r.page_id % groups} is told here." for r in found)
