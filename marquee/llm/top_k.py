@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from marquee.llm.lattice import usable
 
 SCALE = 1024
-# Shares of each list that are read before the bounds are looked at again.
-DEPTHS = (0.1, 0.25, 0.5)
+# Shares of each list that are read before the bounds are looked at again. With many components, only the last ones rule out most candidates.
+DEPTHS = (0.1, 0.25, 0.5, 0.75, 0.9, 0.97, 0.99)
 LISTED_AT_ONCE = 8192
 
 

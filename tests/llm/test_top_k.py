@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm.top_k import top_k_inner_products
+from marquee.llm.top_k import contenders, top_k_inner_products
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -33,3 +33,11 @@ def test_few_or_no_rows(spark):
     found = top_k_inner_products(spark.createDataFrame([(*r, "x") for r in rows], SCHEMA), F.col("vec_id") == 0)
     assert sorted(map(tuple, found.collect())) == brute_force(rows, lambda i: i == 0, 10)
     assert top_k_inner_products(spark.createDataFrame([], SCHEMA), F.col("vec_id") == 0).collect() == []
+
+
+def test_bounds_rule_out_most_candidates():
+    rng = np.random.default_rng(3)
+    block, queries = np.floor(1024 * rng.normal(0, 1, (2000, 64))), np.floor(1024 * rng.normal(0, 1, (20, 64)))
+    left = contenders(queries, block, np.zeros((20, 2000), dtype=bool), np.full(20, -np.inf), 10)
+    best = np.argsort(-(queries @ block.T), axis=1)[:, :10]
+    assert np.take_along_axis(left, best, 1).all() and left.mean() < 0.1
