@@ -9,14 +9,13 @@ k-th best lower bound; the final scores of those are then resolved.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.lattice import usable
+from marquee.sources.storage import new_run_dir
 
 SCALE = 1024
 # Shares of each list that are read before the bounds are looked at again. With many components, only the last ones rule out most candidates.
@@ -95,13 +94,16 @@ def top_k_inner_products(
     out; a repeated query row gives repeated results.
 
     Queries go to the executors in blocks of about ``queries_at_once`` vectors, and each block is held
-    against all rows.
+    against all rows. Its results are written before the next block is collected, so the driver holds one at a time.
     """
     rows = vectors.filter(usable(vector_col) & F.col(id_col).isNotNull())
     chosen = rows.filter(is_query).select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     rows = rows.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"))
     blocks = -(-chosen.count() // queries_at_once)
-    results = [vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")]
+    spark = vectors.sparkSession
+    none = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    target = new_run_dir(spark, "nearest-vectors")
+    none.write.mode("append").parquet(target)
     for block in range(blocks):
         picked = chosen.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).collect()
         if not picked:
@@ -111,5 +113,5 @@ def top_k_inner_products(
         found = rows.mapInPandas(_search(ids, queries, k), "query long, query_id long, vec_id long, score long")
         order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc("vec_id"))
         best = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-        results.append(best.select("query_id", "rank", "vec_id", "score"))
-    return reduce(DataFrame.unionByName, results)
+        best.select("query_id", "rank", "vec_id", "score").write.mode("append").parquet(target)
+    return spark.read.schema(none.schema).parquet(target)

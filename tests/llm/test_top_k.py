@@ -35,6 +35,13 @@ def test_few_or_no_rows(spark):
     assert top_k_inner_products(spark.createDataFrame([], SCHEMA), F.col("vec_id") == 0).collect() == []
 
 
+def test_the_result_reads_what_each_block_wrote(spark):
+    rows = [(i, [float(i), 1.0], "x") for i in range(40)]
+    found = top_k_inner_products(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") >= 0, k=2, queries_at_once=10)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan and "MapInPandas" not in plan and found.count() == 80
+
+
 def test_bounds_rule_out_most_candidates():
     rng = np.random.default_rng(3)
     block, queries = np.floor(1024 * rng.normal(0, 1, (2000, 64))), np.floor(1024 * rng.normal(0, 1, (20, 64)))
