@@ -89,11 +89,12 @@ def fit_languages(
 ) -> LanguageModel | None:
     """Learn from a sample of the documents that have a language and letters.
 
-    The sample has all documents of a language with up to ``texts_a_language`` of them, else about that many, chosen
-    by a hash of the text. The driver gets their n-gram places (2 kB each), not their texts.
+    The sample has all texts of a language with up to ``texts_a_language`` different ones, else about that many, chosen
+    by a hash of the text. Copies of a text count once. The driver gets their n-gram places (2 kB each), not their texts.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("lang is not null")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    texts = F.count_distinct(F.xxhash64("text")).alias("texts")
+    counts = {r["lang"]: r["texts"] for r in rows.groupBy("lang").agg(texts).collect()}
     if not counts:
         return None
 
@@ -103,7 +104,7 @@ def fit_languages(
 
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts_a_language / n))])
     drawn = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1 << 31)) / float(1 << 31)
-    sample = rows.filter(drawn <= shares[F.col("lang")]).select("lang", places("text").alias("places"))
+    sample = rows.filter(drawn <= shares[F.col("lang")]).distinct().select("lang", places("text").alias("places"))
     found = sorted((r.lang, bytes(r.places)) for r in sample.collect() if r.places is not None)
     if not found:
         return None

@@ -44,6 +44,12 @@ def test_language_without_examples_or_letters(spark):
     assert model.predict(["some words", "mots ici", None, "12 !"])["lang_pred"].tolist() == ["en", "fr", "und", "und"]
 
 
+def test_languages_of_copied_texts_are_learnt(spark):
+    rows = [(i, f"{'abcdefghijkl'[i % 12] * 5} words", f"l{i % 12:02}", "") for i in range(1200)]
+    model = fit_languages(spark.createDataFrame(rows, DOCS), texts_a_language=5)
+    assert model.languages == [f"l{i:02}" for i in range(12)] and len(model.landmarks) == 12
+
+
 @pytest.fixture(scope="module")
 def folder():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
