@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm.mixing import mix, mix_corpus, rake
+from marquee.llm.tables import written
 
 DOCS = "doc_id long, text string, lang string, source string, mix string"
 
@@ -56,7 +57,7 @@ def test_a_tiny_source_does_not_shrink_the_sample(spark):
         F.concat(F.lit("s"), F.floor(F.sqrt(F.col("id") % 97))).alias("source"), F.lit("x").alias("mix"),
     )
     tiny = spark.createDataFrame([(-1, "five words and no more", "xx", "tiny", "x")], DOCS)
-    found = mix_corpus(rows.unionByName(tiny)).select("doc_id", "mix.*").cache()
+    found = written(mix_corpus(rows.unionByName(tiny)).select("doc_id", "mix.*"), "mixed")
     assert found.filter("sampled").count() == pytest.approx(0.75 * 20_000, rel=0.02)
     assert found.filter("doc_id = -1").first().probability == pytest.approx(1)
     assert found.agg(F.min("probability")).first()[0] > 0.3
