@@ -11,6 +11,7 @@ import base64
 import hashlib
 import os
 import re
+import sys
 from collections import defaultdict
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -29,10 +30,14 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # A text may be cut before a space that follows anything but white space: no match reaches over such a place.
 CUT = re.compile(r"(?<=\S)(?= )")
 SPACES = re.compile(r"\s ")
-# Cut pieces after which a worker begins to forget those that it hasn't met again.
-KEPT_PIECES = 300_000
-# Texts of about so many characters have their new words merged together.
-MERGED_TOGETHER = 8_000_000
+# Bytes of pieces and their tokens after which a worker begins to forget those that it hasn't met again.
+KEPT_BYTES = 16_000_000
+# Longer pieces are kept only while their own texts are encoded.
+KEPT_LENGTH = 64
+# Texts of about so many characters are looked through for new words together.
+MERGED_TOGETHER = 3_000_000
+# New words of about so many bytes are merged together; only a single word may be longer.
+REPLAYED_BYTES = 2_000_000
 
 
 class Merges:
@@ -42,7 +47,7 @@ class Merges:
         self.ranks = ranks
         # The number that stands between words, larger than any token's.
         self.gap = max(ranks.values()) + 1
-        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)])
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         # Tokens that, once merged, can belong to a pair of a lower rank.
         self.give_way = set()
         pairs = {}
@@ -55,13 +60,13 @@ class Merges:
                         self.give_way.add(max(left, right))
         # The last pair is larger than any that is looked up.
         self.pairs = np.array(sorted(pairs) + [(self.gap + 1) ** 2])
-        self.merged = np.array([pairs[p] for p in sorted(pairs)] + [-1])
+        self.merged = np.array([pairs[p] for p in sorted(pairs)] + [-1], dtype=np.int32)
         # Two places of such a token can overlap, as it ends in the way it begins.
         self.overlaps = {r for t, r in ranks.items() if any(t[:n] == t[-n:] for n in range(1, len(t)))}
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the merge of each pair of tokens, -1 where there is none."""
-        pair = left * (self.gap + 1) + right
+        pair = left.astype(np.int64) * (self.gap + 1) + right
         at = self.pairs.searchsorted(pair)
         return np.where(self.pairs[at] == pair, self.merged[at], -1)
 
@@ -70,11 +75,11 @@ class Merges:
         ends = np.cumsum([len(w) + 1 for w in words])
         tokens = self.of_byte[np.frombuffer(b"\0" + b"\0".join(words) + b"\0", dtype=np.uint8)]
         tokens[0] = tokens[ends] = self.gap
-        after = np.arange(1, len(tokens) + 1)
-        before = np.arange(-1, len(tokens) - 1)
+        after = np.arange(1, len(tokens) + 1, dtype=np.int32)
+        before = np.arange(-1, len(tokens) - 1, dtype=np.int32)
         # The rank of the pair that begins at each place, and the places by rank.
-        pending = np.append(self.rank(tokens[:-1], tokens[1:]), -1)
-        places = np.argsort(pending, kind="stable")
+        pending = np.append(self.rank(tokens[:-1], tokens[1:]), np.int32(-1))
+        places = np.argsort(pending, kind="stable").astype(np.int32)
         starts = pending[places].searchsorted(np.arange(self.gap + 1)).tolist()
         later = defaultdict(list)
         alone = set()
@@ -167,6 +172,7 @@ class ByteBpe:
         self.pattern = regex.compile(pattern.replace(r"[^\s", r"[^\p{White_Space}"))
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
+        self.kept = 0
 
     @classmethod
     def from_file(cls, path: str) -> ByteBpe:
@@ -178,21 +184,23 @@ class ByteBpe:
         found = []
         with without_cycle_search():
             for together in in_parts(texts, MERGED_TOGETHER):
-                self._meet(together)
+                long = self._meet(together)
                 for part in in_parts(together):
                     found += [b"".join(map(self.known.__getitem__, _pieces(text))) for text in part]
+                for piece in long:
+                    del self.known[piece]
         return found
 
-    def _meet(self, texts: list[str]) -> None:
-        """See to it that ``known`` has all pieces of the texts."""
-        if len(self.known) > KEPT_PIECES:
+    def _meet(self, texts: list[str]) -> list[str]:
+        """See to it that ``known`` has all pieces of the texts; returns those too long to be kept for others."""
+        if self.kept > KEPT_BYTES:
             # Pieces that still occur move on, and those that don't are forgotten the next time.
-            self.known, self.before = {}, self.known
+            self.known, self.before, self.kept = {}, self.known, 0
         split = {}
         for part in in_parts(texts):
             for piece in set().union(*map(_pieces, part)).difference(self.known, split):
                 if piece in self.before:
-                    self.known[piece] = self.before[piece]
+                    self._keep(piece, self.before[piece])
                 else:
                     split[piece] = self.pattern.findall(piece)
         ids, words, new = {}, [], []
@@ -206,8 +214,16 @@ class ByteBpe:
                 new.append(data)
             else:
                 ids[word] = known
-        ids.update(zip(words, self.merges.replay(new)))
-        self.known.update((piece, b"".join(map(ids.__getitem__, found))) for piece, found in split.items())
+        for part in in_parts(new, REPLAYED_BYTES):
+            ids.update(zip(words, self.merges.replay(part)))
+            del words[: len(part)]
+        for piece, found in split.items():
+            self._keep(piece, b"".join(map(ids.__getitem__, found)))
+        return [piece for piece in split if len(piece) > KEPT_LENGTH]
+
+    def _keep(self, piece: str, ids: bytes) -> None:
+        self.known[piece] = ids
+        self.kept += sys.getsizeof(piece) + sys.getsizeof(ids)
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that token ids stand for."""

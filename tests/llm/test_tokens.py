@@ -98,3 +98,17 @@ def test_round_trip_of_a_table(spark):
     found = byte_bpe_round_trip(spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(TEXTS)], DOCS)).collect()
     assert {r.doc_id: r.decoded_sha256 for r in found} == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(TEXTS)}
     assert byte_bpe_round_trip(spark.createDataFrame([], DOCS)).collect() == []
+
+
+def test_texts_without_spaces_are_not_kept(monkeypatch):
+    """Made-up texts of random Chinese characters, in which nearly every run between spaces is new and long."""
+    monkeypatch.setattr("marquee.llm.byte_bpe.KEPT_BYTES", 20_000)
+    monkeypatch.setattr("marquee.llm.byte_bpe.REPLAYED_BYTES", 5_000)
+    monkeypatch.setattr("marquee.llm.byte_bpe.MERGED_TOGETHER", 10_000)
+    draw = random.Random(6)
+    texts = ["".join(chr(draw.randint(0x4E00, 0x9000)) for _ in range(draw.choice([5, 3000]))) + " 。" for _ in range(200)]
+    bpe = ByteBpe.from_file(f"{FOLDER}/byte_bpe_multi_50k.tiktoken")
+    library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=bpe.ranks, special_tokens={})
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in bpe.encode(texts)] == library.encode_ordinary_batch(texts)
+    assert max(map(len, [*bpe.known, *bpe.before])) <= 64
+    assert sum(len(p.encode()) + len(ids) for p, ids in [*bpe.known.items(), *bpe.before.items()]) < 60_000
