@@ -1,10 +1,9 @@
 """Column expressions used throughout the library."""
 
-from marquee.functions.lists import distinct_tokens, empty_if_null, is_non_empty, union_lists
+from marquee.functions.lists import empty_if_null, is_non_empty, union_lists
 from marquee.functions.parsing import (
     NULL_MARKER,
     integer_field,
-    is_absent,
     is_header,
     is_missing,
     is_present,
@@ -21,13 +20,11 @@ from marquee.functions.years import decade, in_any_period, in_period, period_lab
 __all__ = [
     "NULL_MARKER",
     "decade",
-    "distinct_tokens",
     "empty_if_null",
     "exact_ratio",
     "in_any_period",
     "in_period",
     "integer_field",
-    "is_absent",
     "is_header",
     "is_missing",
     "is_non_empty",

@@ -16,11 +16,6 @@ def union_lists(*cols: Column) -> Column:
     return F.array_distinct(F.concat(*[empty_if_null(c) for c in cols]))
 
 
-def distinct_tokens(c: Column) -> Column:
-    """The list without repeats, keeping first appearances in order."""
-    return F.array_distinct(c)
-
-
 def is_non_empty(c: Column) -> Column:
     """True for a list with at least one element; false for null."""
     return c.isNotNull() & (F.size(c) > 0)

@@ -28,11 +28,6 @@ LOOSE_RATING_PATTERN = r"^([0-9]+)(\.([0-9]+))?\z"
 LIST_SEPARATOR = ","
 
 
-def is_absent(c: Column) -> Column:
-    """True when the field is null, i.e. the source line ended before it."""
-    return c.isNull()
-
-
 def is_missing(c: Column) -> Column:
     """True when the field is null, empty or the null marker."""
     return c.isNull() | (c == "") | (c == NULL_MARKER)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import crew, genres, links, people, titles
+from marquee.plans import alike, crew, cube, genres, links, network, people, timelines, titles
 from marquee.plans.catalogue import Catalogue
 from marquee.plans.report import catalogue_report as _catalogue_report
 from marquee.schemas import NAME_BASICS, TABLES, TITLE_BASICS, TITLE_CREW, TITLE_RATINGS
@@ -297,3 +297,47 @@ def check_unique_keys(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.select("table_name", "key", F.col("copies"), F.col("versions"))
+
+
+# ---------------------------------------------------------------------------
+# People and titles over time, and how they are connected
+
+
+def degrees_of_separation(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """How many shared titles separate every director and writer from the most credited person."""
+    c = _lenient(spark, catalogue_dir)
+    return network.degrees_of_separation(c.title_crew, c.name_basics)
+
+
+def crew_influence(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Every director's and writer's share of influence, which people pass on to those they work with."""
+    c = _lenient(spark, catalogue_dir)
+    return network.crew_influence(c.title_crew, c.name_basics)
+
+
+def crew_circles(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """How many colleagues every director and writer has, and how tight a circle they belong to."""
+    c = _lenient(spark, catalogue_dir)
+    return network.crew_circles(c.title_crew, c.name_basics)
+
+
+def career_streaks(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Every director's and writer's longest run of consecutive years with a new title."""
+    c = _lenient(spark, catalogue_dir)
+    return timelines.career_streaks(c.title_basics, c.title_crew, c.name_basics)
+
+
+def series_on_air(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Per genre, the largest number of TV series on air in one year, and the first such year."""
+    return timelines.series_on_air(_lenient(spark, catalogue_dir).title_basics)
+
+
+def catalogue_cube(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Titles, votes and weighted rating by type, decade and genre, with every subtotal."""
+    c = _lenient(spark, catalogue_dir)
+    return cube.catalogue_cube(c.title_basics, c.title_ratings)
+
+
+def similar_titles(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """All pairs of title names that are spelled nearly alike."""
+    return alike.similar_titles(_lenient(spark, catalogue_dir).title_basics)

@@ -1,9 +1,9 @@
 """Joins on a single key.
 
 Broadcasting a side avoids shuffling the other side, but a broadcast table
-must fit in every executor's memory. :func:`join_checked` therefore counts the
-candidate side first (a scan and filter, no shuffle) and broadcasts it only
-below a row bound; otherwise it leaves the choice to the planner, which uses a
+must fit in every executor's memory. Callers therefore check the candidate side
+with :func:`row_count_at_most` (a scan and filter, no shuffle) and broadcast it
+only below a row bound; otherwise the choice is left to the planner, which uses a
 shuffled sort-merge join and, with adaptive execution, can still switch
 strategy from measured sizes.
 """
@@ -23,25 +23,6 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.count() <= limit
 
 
-def join_checked(
-    large: DataFrame,
-    small: DataFrame,
-    on: str | list[str],
-    how: str = "inner",
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
-    size_probe: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``large`` with ``small``, broadcasting ``small`` only when its size is proven small.
-
-    ``size_probe`` may give a cheaper DataFrame whose row count bounds that of
-    ``small`` (for example the rows before de-duplication).
-    """
-    probe = small if size_probe is None else size_probe
-    if row_count_at_most(probe, max_broadcast_rows):
-        small = F.broadcast(small)
-    return large.join(small, on=on, how=how)
-
-
 def join_names(
     stats: DataFrame,
     names: DataFrame,
@@ -57,3 +38,9 @@ def join_names(
         F.col(id_column), F.col(name_column).alias(as_name)
     )
     return stats.join(named, on=id_column, how="inner").dropDuplicates([id_column])
+
+
+def attach_names(people: DataFrame, names: DataFrame, as_name: str = "name") -> DataFrame:
+    """``people``, which has one row per ``nconst``, with each person's name; null for ids without a named row."""
+    named = names.filter(F.col("primaryName").isNotNull()).select("nconst", F.col("primaryName").alias(as_name))
+    return people.join(named.dropDuplicates(["nconst"]), "nconst", "left")
