@@ -69,7 +69,8 @@ def ingest_files(
         damaged = ~whole & (F.col("key") != KEY_COLUMN[table])
         if fail_fast and (bad := lines.filter(damaged).first()):
             raise ValueError(f"{table} line has {bad.fields} fields instead of {bad.expected}: {bad.value}")
-        rows = split_lines(lines.filter(whole), RAW_COLUMNS[table])
+        # Splitting stops at header lines in another order. The condition keeps Spark from checking damaged ones before they are left out.
+        rows = split_lines(lines.filter(whole).select(F.when(whole, F.col("value")).alias("value")), RAW_COLUMNS[table])
         tables[table] = write_strict(load_strict(drop_header_lines(rows, table), table, fail_fast=fail_fast), out)
         bad = lines.filter(damaged).select(F.lit(table).alias("table_name"), "key", "fields", "expected", F.col("value").alias("line"))
         folder = f"{out}/{table}_lines_set_aside"
