@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import alike, crew, cube, genres, links, network, people, predictions, timelines, titles
+from marquee.plans import alike, crew, cube, frequent, genres, links, network, people, predictions, timelines, titles
 from marquee.plans.catalogue import Catalogue
 from marquee.plans.report import catalogue_report as _catalogue_report
 from marquee.schemas import NAME_BASICS, TABLES, TITLE_BASICS, TITLE_CREW, TITLE_RATINGS
@@ -346,3 +346,8 @@ def similar_titles(spark: SparkSession, catalogue_dir: str) -> DataFrame:
 def predict_ratings(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """Predicted ratings of all unrated titles and of a hold-out that shows how good they are."""
     return predictions.predict_ratings(_lenient(spark, catalogue_dir))
+
+
+def frequent_teams(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Every team of three or more directors and writers who made at least three titles together."""
+    return frequent.frequent_teams(_lenient(spark, catalogue_dir).title_crew)
