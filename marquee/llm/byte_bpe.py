@@ -186,7 +186,7 @@ class ByteBpe:
             for together in in_parts(texts, MERGED_TOGETHER):
                 long = self._meet(together)
                 for part in in_parts(together):
-                    found += [b"".join(map(self.known.__getitem__, _pieces(text))) for text in part]
+                    found += [b"".join(map(self.known.__getitem__, pieces(text))) for text in part]
                 for piece in long:
                     del self.known[piece]
         return found
@@ -198,7 +198,7 @@ class ByteBpe:
             self.known, self.before, self.kept = {}, self.known, 0
         split = {}
         for part in in_parts(texts):
-            for piece in set().union(*map(_pieces, part)).difference(self.known, split):
+            for piece in set().union(*map(pieces, part)).difference(self.known, split):
                 if piece in self.before:
                     self._keep(piece, self.before[piece])
                 else:
@@ -230,7 +230,7 @@ class ByteBpe:
         return b"".join(self.tokens[np.frombuffer(ids, dtype="<u4")].tolist())
 
 
-def _pieces(text: str) -> list[str]:
+def pieces(text: str) -> list[str]:
     """The text, cut at such places that each piece can be encoded by itself."""
     return CUT.split(text) if SPACES.search(text) else _at_spaces(text)
 
