@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.alignment import align_tokenizers
 from marquee.llm.byte_bpe import byte_bpe_round_trip
 from marquee.llm.language import fit_languages, predicted_language
 from marquee.llm.lattice import lattice_components
@@ -81,3 +82,8 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's byte-level BPE tokens and their decoded bytes, as digests."""
     return byte_bpe_round_trip(read(spark, folder, "documents"))
+
+
+def align_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens by two tokenizers, and how usual their links are in the whole corpus."""
+    return align_tokenizers(read(spark, folder, "documents"))
