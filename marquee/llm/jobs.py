@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.alignment import align_tokenizers
@@ -10,6 +10,7 @@ from marquee.llm.byte_bpe import byte_bpe_round_trip
 from marquee.llm.language import fit_languages, predicted_language
 from marquee.llm.lattice import lattice_components
 from marquee.llm.mixing import mix_corpus
+from marquee.llm.personal_data import find_personal_data
 from marquee.llm.quality import score_quality
 from marquee.llm.simhash import simhash_components
 from marquee.llm.site_tree import extract_text
@@ -87,3 +88,14 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def align_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens by two tokenizers, and how usual their links are in the whole corpus."""
     return align_tokenizers(read(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's numbers of strictly matched addresses and numbers, their digest, and all spans of personal data."""
+    found = find_personal_data(read(spark, folder, "documents"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))

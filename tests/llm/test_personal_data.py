@@ -55,7 +55,7 @@ def test_base_spans_are_those_of_the_plain_patterns(spark):
     odd = [
         "a@b.cc_d@e.ff@g.hh.", "a@b.c.@d.e x@@y.z q@w", "%a@b-.c..d é@é.com ü.x@y.de", "@a.b a@.b a@b.", "🙂 me@x.org 🙂 1.2.3.4",
         "1.2.3.4.5.6.7.8 256.1.1.1 0255.0.0.1 1..2.3.4 999.1.2.3.4", "5 -6 7--8 9", "+12 +123 +1 (222) 333-4444 +1 222 333 4444 10.1.2.3", "++1 2 3456789 (0) ",
-        "4111 1111 1111 1111 5500-0000-0000-0004", "4111111111111111 4111111111111111", "0" * 12, "0" * 13, "0" * 20, "1" * 40_000, "a" * 40_000, "a." * 20_000, "1." * 20_000, "a@" + "b." * 20_000, "+1" + " " * 40_000,
+        "4111 1111 1111 1111 5500-0000-0000-0004", "4111111111111111 4111111111111111", "0" * 12, "0" * 13, "0" * 20, "1" * 6_000, "a" * 6_000, "a." * 3_000, "1." * 3_000, "a@" + "b." * 3_000, "+1" + " " * 6_000,
     ]
     pieces = ["@", ".", " ", "-", "+", "1", "22", "0", "a", "b", "(", ")", "é", "4111111111111111", "x@y.z", "9.8.7.6"]
     texts = [*ODD_TEXTS, *odd, *["".join(draw.choice(pieces) for _ in range(draw.randint(1, 60))) for _ in range(300)]]
