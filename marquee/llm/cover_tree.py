@@ -23,7 +23,9 @@ from marquee.llm.tables import written
 # Components of the vectors that one tree holds, and anchors that search it in one task.
 TREE_COMPONENTS = 2_000_000
 ANCHORS_AT_ONCE = 4096
-LEAF_ROWS = 256
+LEAF_ROWS = 1024
+# Sums of whole numbers up to this are exact in doubles, which are multiplied much faster than integers.
+EXACT = 2**53
 
 
 def whole_numbers(vectors, width: int, scale: int) -> np.ndarray:
@@ -38,7 +40,6 @@ class CoverTree:
     """A tree over integer vectors in which each node covers its rows within a radius, smaller on every level."""
 
     def __init__(self, vectors: np.ndarray, leaf_rows: int = LEAF_ROWS):
-        self.vectors = vectors
         exact = vectors.astype(np.float64)
         squares = (exact**2).sum(axis=1)
         self.length = float(np.sqrt(squares.max(initial=0))) or 1.0
@@ -48,12 +49,16 @@ class CoverTree:
         at = 0
         while at < len(self.rows):
             if len(self.rows[at]) > leaf_rows:
-                self._divide(at)
+                self._divide(at, leaf_rows // 2)
             at += 1
         self.centres = exact[self.centres]
         # The angle, seen from the middle of the sphere, between a centre and its farthest row.
         self.angles = 2 * np.arcsin(np.minimum(np.array(self.reach) / (2 * self.length), 1))
         del self.lifted
+        # The rows of each leaf lie side by side.
+        self.order = np.concatenate(self.rows)
+        self.ends = np.cumsum([len(rows) for rows in self.rows])
+        self.vectors, self.doubles = vectors[self.order], exact[self.order]
 
     def _add(self, centre: int, rows: np.ndarray) -> int:
         self.centres.append(centre)
@@ -65,13 +70,13 @@ class CoverTree:
     def _distances(self, centre: int, rows: np.ndarray) -> np.ndarray:
         return np.sqrt(((self.lifted[rows] - self.lifted[centre]) ** 2).sum(axis=1))
 
-    def _divide(self, node: int) -> None:
-        """Cover the rows of a node by nodes of a radius that half of them have to its centre."""
+    def _divide(self, node: int, few: int) -> None:
+        """Cover the rows of a node by nodes of a radius that half of them have to its centre; up to ``few`` rows stay with it."""
         left, centre = self.rows[node], self.centres[node]
         radius = np.median(self._distances(centre, left))
         if radius >= self.reach[node]:
             return
-        while len(left):
+        while len(left) > few:
             near = self._distances(centre, left) <= radius
             self.children[node].append(self._add(centre, left[near]))
             left = left[~near]
@@ -92,6 +97,10 @@ class CoverTree:
         Rows with equal scores come in the order of ``order``.
         """
         lowest, highest = self.bounds(query)
+        wanted = wanted[self.order]
+        # No inner product is larger than that of the lengths.
+        exact = self.length * float(np.sqrt((query.astype(np.float64) ** 2).sum())) * len(query) < EXACT
+        vectors, query = (self.doubles, query.astype(np.float64)) if exact else (self.vectors, query)
         found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))] * len(lows)
         # A score below this can't be among a window's best any more.
         needed = np.array(lows)
@@ -104,17 +113,18 @@ class CoverTree:
                 continue
             for child in self.children[node]:
                 heappush(waiting, (max(limit, -highest[child]), child))
-            rows = self.rows[node]
-            rows = rows[wanted[rows]]
-            scores = self.vectors[rows] @ query
-            for w in range(len(lows)):
-                inside = (scores >= needed[w]) & (scores <= highs[w])
-                if inside.any():
-                    r, s = np.concatenate([found[w][0], rows[inside]]), np.concatenate([found[w][1], scores[inside]])
-                    first = np.lexsort([order[r], -s])[:k]
-                    found[w] = r[first], s[first]
-                    if len(first) == k:
-                        needed[w] = s[first[-1]]
+            if not len(self.rows[node]):
+                continue
+            leaf = slice(self.ends[node] - len(self.rows[node]), self.ends[node])
+            scores = vectors[leaf] @ query
+            inside = (scores >= needed[:, None]) & (scores <= highs[:, None]) & wanted[leaf]
+            for w in np.flatnonzero(inside.any(axis=1)):
+                r = np.concatenate([found[w][0], self.order[leaf][inside[w]]])
+                s = np.concatenate([found[w][1], scores[inside[w]].astype(np.int64)])
+                first = np.lexsort([order[r], -s])[:k]
+                found[w] = r[first], s[first]
+                if len(first) == k:
+                    needed[w] = s[first[-1]]
         return found
 
 

@@ -43,6 +43,7 @@ def test_negatives_match_comparing_all(spark, monkeypatch, components, anchors_a
     monkeypatch.setattr("marquee.llm.cover_tree.ANCHORS_AT_ONCE", anchors_at_once)
     nan, inf = float("nan"), float("inf")
     odd = [(7, None, 1), (None, [1.0], 1), (14, [1.0], None), (21, [], 1), (28, [nan, 1.0], 1), (35, [inf], 1), (42, [None, 1.0], 1), (1001, [5.0], 1), (1008, [0.5] * 9, 2)]
+    monkeypatch.setattr("marquee.llm.cover_tree.CoverTree.__init__.__defaults__", (30,))
     rows = clustered(1, 300) + [(*r, None, 2) for r in odd]
     table = spark.createDataFrame(rows, VECTORS).repartition(5)
     found = sorted(map(tuple, mine_hard_negatives(table, F.col("vec_id") % 7 == 0).collect()))
