@@ -4,11 +4,15 @@ Two texts are as similar as the letter n-grams (one to three letters) that occur
 their number, divided by the geometric mean of the n-grams that each has. The kernel between all texts
 is approximated from a few landmark texts (Nyström), and one ridge regression for each language,
 that language against the rest, gives the scores. All of it is products of matrices, for many texts at once.
+
+A very long text has nearly every n-gram and would be like any other. Texts are therefore compared in windows of
+a few thousand letters, and the scores of all windows are averaged.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +24,10 @@ from pyspark.sql.functions import pandas_udf
 UNKNOWN = "und"
 # N-grams are hashed to so many places.
 PLACES = 1 << 14
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+# Numbers that aren't decimal digits, such as fractions, count as word characters in patterns but are no letters.
+OTHER_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+NOT_LETTERS = re.compile(rf"[\W\d_{OTHER_NUMBERS}]+")
+WINDOW = 2000
 # Texts of each language to learn from, at most about so many, and landmarks among all of them.
 TEXTS_A_LANGUAGE = 500
 LANDMARKS = 128
@@ -28,12 +35,19 @@ RIDGE = 1e-2
 TEXTS_AT_ONCE = 128
 
 
-def present(text: str | None) -> np.ndarray | None:
-    """Which n-gram places occur in the whole text, in lower case and without anything but letters; None without letters."""
+def windows(text: str | None) -> list[str]:
+    """The text in lower case and without anything but letters, in windows of equal length; none without letters."""
     words = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
     if not words:
-        return None
-    letters = np.frombuffer(f" {words} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        return []
+    count = -(-len(words) // WINDOW)
+    size = -(-len(words) // count)
+    return [part for at in range(0, len(words), size) if (part := words[at : at + size].strip())]
+
+
+def present(window: str) -> np.ndarray:
+    """Which n-gram places occur in a window."""
+    letters = np.frombuffer(f" {window} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     there = np.zeros(PLACES, dtype=bool)
     grams = letters
     for _ in range(3):
@@ -74,13 +88,28 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """lang_pred and score (0 to 1) of each text."""
+        sums, counts = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        waiting: list[tuple[int, str]] = []
+
+        def score() -> None:
+            """Add the scores of the waiting windows to those of their texts."""
+            found = similarity(np.stack([present(w) for _, w in waiting]).astype(np.float32), self.landmarks) @ self.weights
+            np.add.at(sums, [i for i, _ in waiting], found)
+            np.add.at(counts, [i for i, _ in waiting], 1)
+            waiting.clear()
+
+        for i, text in enumerate(texts):
+            for window in windows(text):
+                waiting.append((i, window))
+                if len(waiting) == TEXTS_AT_ONCE:
+                    score()
+        if waiting:
+            score()
+        told = counts > 0
         langs, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            there = {at + i: p for i, t in enumerate(texts[at : at + TEXTS_AT_ONCE]) if (p := present(t)) is not None}
-            if there:
-                found = similarity(np.stack([*there.values()]).astype(np.float32), self.landmarks) @ self.weights
-                langs[[*there]] = np.array(self.languages, dtype=object)[found.argmax(1)]
-                scores[[*there]] = np.clip((found.max(1) + 1) / 2, 0, 1)
+        mean = sums[told] / counts[told, None]
+        langs[told] = np.array(self.languages, dtype=object)[mean.argmax(1)]
+        scores[told] = np.clip((mean.max(1, initial=-1) + 1) / 2, 0, 1)
         return pd.DataFrame({"lang_pred": langs, "score": scores})
 
 
@@ -90,7 +119,8 @@ def fit_languages(
     """Learn from a sample of the documents that have a language and letters.
 
     The sample has all texts of a language with up to ``texts_a_language`` different ones, else about that many, chosen
-    by a hash of the text. Copies of a text count once. The driver gets their n-gram places (2 kB each), not their texts.
+    by a hash of the text. Copies of a text count once, and a long text is learned by the window in its middle. The driver gets
+    n-gram places (2 kB a text), not texts.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("lang is not null")
     texts = F.count_distinct(F.xxhash64("text")).alias("texts")
@@ -100,7 +130,8 @@ def fit_languages(
 
     @pandas_udf("binary")
     def places(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if (p := present(t)) is None else np.packbits(p).tobytes() for t in texts], dtype=object)
+        parts = map(windows, texts)
+        return pd.Series([np.packbits(present(p[len(p) // 2])).tobytes() if p else None for p in parts], dtype=object)
 
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts_a_language / n))])
     drawn = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1 << 31)) / float(1 << 31)

@@ -1,11 +1,13 @@
 import os
+import random
 import zlib
 
+import numpy as np
 import pytest
 from llm.samples import ODD_TEXTS, sentences
 
 from marquee.llm import jobs
-from marquee.llm.language import fit_languages, predicted_language
+from marquee.llm.language import LanguageModel, fit_languages, predicted_language, present, similarity, windows
 from marquee.llm.quality import keep_good, score_quality, statistics
 
 DOCS = "doc_id long, text string, lang string, score string"
@@ -67,3 +69,33 @@ def test_held_out_quality(spark, folder):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) and r.predicted == int(r.score >= 0.5) for r in found)
     right = [r.predicted == r.quality for r in found if r.held_out]
     assert sum(right) >= 0.97 * len(right) > 100
+
+
+def test_long_texts_get_the_language_of_their_letters(spark):
+    """Made-up languages of random characters from three ranges, each with thousands of characters."""
+    draw = random.Random(2)
+    starts = {"a": 0x4E00, "b": 0xAC00, "c": 0x20000}
+
+    def text(lang, length):
+        return "".join(" " if draw.random() < 0.1 else chr(starts[lang] + draw.randrange(2500)) for _ in range(length))
+
+    rows = [(i, text("abc"[i % 3], draw.choice([50, 400, 3000, 30_000])), "abc"[i % 3], "") for i in range(120)]
+    model = fit_languages(spark.createDataFrame(rows, DOCS))
+    for length in (1000, 4000, 200_000):
+        assert model.predict([text(lang, length) for lang in "abc"])["lang_pred"].tolist() == ["a", "b", "c"], length
+    assert model.predict(["½ ²", "①②", "Ⅷ 7"])["lang_pred"].tolist() == ["und"] * 3
+
+
+def test_scores_are_those_of_a_plain_kernel_regression():
+    """With every text as a landmark, the approximated kernel is the kernel itself."""
+    texts = [windows(t)[0] for t in sentences(6, 24, 12)]
+    langs = ["x" if i % 3 else "y" for i in range(24)]
+    grams = [set(np.flatnonzero(present(t))) for t in texts]
+    kernel = np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in grams] for a in grams])
+    weight = np.array([1 / (2 * langs.count(lang)) for lang in langs])
+    target = np.array([1.0 if lang == "x" else -1.0 for lang in langs])
+    # Ridge regression in the kernel's own space, each text with the weight of its language.
+    solved = np.linalg.solve(weight[:, None] * kernel + 1e-2 / 24 * np.eye(24), weight * target)
+    model = LanguageModel.fit(np.stack([present(t) for t in texts]), langs)
+    found = similarity(np.stack([present(t) for t in texts]).astype(np.float32), model.landmarks) @ model.weights
+    assert found[:, 0] == pytest.approx(kernel @ solved, abs=0.02)
