@@ -39,16 +39,16 @@ VALUE = re.compile(r"=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+)")
 WORD = re.compile(r"[a-z]+")
 # Elements without content, whose text is no prose, that run on in a line, and that the next one of their kind ends.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style textarea title noscript iframe template svg math".split())
+RAW = frozenset("script style textarea title noscript iframe template svg".split())
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em embed font i img input ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 ENDED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 NOT_TEXT = frozenset("head nav footer aside button select dialog menu object canvas audio video".split()) | RAW
 ARTICLE = frozenset("article main".split())
-# A form with one of these or so many words holds prose; other forms are left out.
-PROSE = frozenset("p blockquote pre".split()) | ARTICLE
-FORM_WORDS = 10
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A form around an article, or around such a share of the page's text, wraps the page; other forms are left out.
+WRAPS_PAGE = 0.8
 # A class such as no-sidebar or has-ads says something about the page, not about the element.
 ABOUT_PAGE = frozenset("no has with without".split())
 # Words in class, id and role that mark an element as something other than the article.
@@ -69,11 +69,13 @@ class Page:
     def __init__(self, html: str):
         self.texts: list[tuple[int, str, bool]] = []
         self.children: dict[int, list[str]] = {0: []}
-        # Open elements: tag, style node, whether it is left out, whether it lies in an article and whether in prose.
-        self.open = [("", 0, KEPT, False, False)]
-        # Open forms: their place in ``open`` and the number of texts before them; and the number of texts up to the last prose.
-        self.forms: list[tuple[int, int]] = []
-        self.prose = 0
+        # Open elements: tag, style node, whether it is left out and whether it lies in an article.
+        self.open = [("", 0, KEPT, False)]
+        # The place of each open form in ``open``, its first text and whether it lies in an article; texts and the latter of ended ones.
+        self.forms: list[tuple[int, int, bool]] = []
+        self.ended_forms: list[tuple[int, int, bool]] = []
+        # The first text of each article.
+        self.articles: list[int] = []
         at = 0
         while match := NODE.search(html, at):
             self._text(html[at : match.start()])
@@ -90,13 +92,12 @@ class Page:
                 self._start(tag, match[3])
         self._text(html[at:])
         self._close(1)
+        self._leave_out_forms()
 
     def _text(self, text: str) -> None:
-        _, node, left_out, in_article, in_prose = self.open[-1]
+        _, node, left_out, in_article = self.open[-1]
         if text and left_out == KEPT:
             self.texts.append((node, unescape(text), in_article))
-            if in_prose and not text.isspace():
-                self.prose = len(self.texts)
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag not in INLINE:
@@ -105,7 +106,7 @@ class Page:
             return
         if tag in ENDED_BY_NEXT and self.open[-1][0] == tag:
             self.open.pop()
-        _, parent, left_out, in_article, in_prose = self.open[-1]
+        _, parent, left_out, in_article = self.open[-1]
         marks = {}
         if attributes.strip():
             marks = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in ATTRIBUTE.finditer(attributes)}
@@ -113,7 +114,12 @@ class Page:
         named = set(WORD.findall(" ".join(marks.get(k, "") for k in ("class", "id", "role"))))
         hidden = "hidden" in attributes.lower() and "hidden" in re.split(r"[\s/]+", VALUE.sub(" ", attributes).lower())
         hidden = hidden or "display:none" in marks.get("style", "").replace(" ", "")
-        marked = (named & MARKS or not in_article and "header" in named) and not named & ABOUT_PAGE
+        if in_article:
+            # Ids here are often made from headings, and a class such as related-work belongs to the text: only whole names count.
+            whole = {*marks.get("class", "").split(), *marks.get("role", "").split()}
+            marked = whole & MARKS or tag not in HEADINGS and marks.get("id") in COMMENT
+        else:
+            marked = named & (MARKS | {"header"}) and not named & ABOUT_PAGE
         is_article = tag in ARTICLE or marks.get("role") in ARTICLE
         if left_out == UNTIL_ARTICLE and is_article and not in_article and not named & COMMENT:
             left_out = KEPT
@@ -128,8 +134,10 @@ class Page:
             self.children.setdefault(parent, []).append(style)
             self.children.setdefault(node, [])
         if tag == "form":
-            self.forms.append((len(self.open), len(self.texts)))
-        self.open.append((tag, node, left_out, in_article or is_article, tag in PROSE or is_article or in_prose and tag != "form"))
+            self.forms.append((len(self.open), len(self.texts), in_article))
+        if is_article and left_out == KEPT:
+            self.articles.append(len(self.texts))
+        self.open.append((tag, node, left_out, in_article or is_article))
 
     def _end(self, tag: str) -> None:
         if tag not in INLINE:
@@ -140,12 +148,23 @@ class Page:
                 break
 
     def _close(self, place: int) -> None:
-        """End the open elements from ``place`` on, and drop the texts of forms among them that hold no prose."""
+        """End the open elements from ``place`` on."""
         del self.open[place:]
         while self.forms and self.forms[-1][0] >= place:
-            _, start = self.forms.pop()
-            if self.prose <= start and len("".join(t for _, t, _ in self.texts[start:]).split()) < FORM_WORDS:
-                self.texts[start:] = [(0, " ", True)]
+            _, start, in_article = self.forms.pop()
+            self.ended_forms.append((start, len(self.texts), in_article))
+
+    def _leave_out_forms(self) -> None:
+        """Drop the texts of all forms that don't wrap the page."""
+
+        def size(start: int, end: int) -> int:
+            return sum(len("".join(text.split())) for _, text, _ in self.texts[start:end])
+
+        whole = size(0, len(self.texts)) if self.ended_forms else 0
+        for start, end, in_article in self.ended_forms:
+            wraps = any(start <= at < end for at in self.articles) or size(start, end) >= WRAPS_PAGE * whole
+            if in_article or not wraps:
+                self.texts[start:end] = [(0, " ", True)] * (end - start)
 
     def text(self, unimportant=frozenset()) -> str:
         """All texts but those of unimportant nodes outside the article, white space as one space."""

@@ -21,7 +21,10 @@ ARTICLE = "<article><h1>Title</h1><p>One <b>bo</b>ld &amp; two.<p>Three&nbsp;\n
         ("<p hidden>no</p><p style='display: none'>no</p><ul><li>a<li>b</ul></div></p>c", "a b c"),
         ("<p>" * 3000 + "deep", "deep"),
         (f'<body><form id="page"><input><select><option>no</select><div>{ARTICLE}</div><button>no</button></form>', "Title One bold & two. Three four five"),
-        ("<form><div><p>yes</p></div><textarea>no</textarea></form><form><label>no</label><input></form>", "yes"),
+        ("<form><div><p>all that the page says</p></div><textarea>no</textarea></form><form><label>no</label><input></form>", "all that the page says"),
+        ("<article>yes<form><p>Your name</p><p>Ten words or more that explain how to fill in this form</p><input></form></article>", "yes"),
+        ('<article><h2 id="social-search">Social search</h2><h2 id="comments">Comments</h2><section class="related-work">Related work</section><div class="related">no</div></article>', "Social search Comments Related work"),
+        ("<p>foo<img src=x>bar <math><mi>x</mi></math></p>", "foobar x"),
         ("<form><div>a body of ten words or more is no search box</div><button>no</button>", "a body of ten words or more is no search box"),
         (f'<div class="overlay">no<div class="widget">{ARTICLE}</div>no</div>', "Title One bold & two. Three four five"),
         ('<body class="fixed-header"><main>yes<div id="comments"><article>no</article></div></main><div id="comments"><article class="comment">no</article></div>', "yes"),
