@@ -16,7 +16,10 @@ from marquee.llm.tables import in_parts, without_cycle_search
 
 # Words after which a worker begins to forget those that it hasn't met again.
 KEPT_WORDS = 250_000
-ENCODED_AT_ONCE = 10_000
+# Words that are encoded as one text, and what stands between them.
+ENCODED_AT_ONCE = 2_000
+MARKER = "~"
+BETWEEN = f" {MARKER} ".encode()
 
 
 @lru_cache(maxsize=2)
@@ -67,29 +70,30 @@ def ignores_case(path: str) -> bool:
     return encode_all(path, [letters])[0] == encode_all(path, [letters.upper()])[0]
 
 
-def encode_words(path: str, words: list[str]) -> list[bytes]:
-    """Token ids (unsigned 32-bit integers) of words without white space, by a tokenizer that drops white space.
+@lru_cache(maxsize=2)
+def _marker_id(path: str) -> int:
+    """The one token of ``MARKER``."""
+    return encode_all(path, [MARKER])[0][0]
+
 
-    Words that differ in a final full stop or comma only, or in case where that doesn't matter, are encoded once:
-    such a tokenizer splits between letters and points.
+def encode_words(path: str, words: list[bytes]) -> list[bytes]:
+    """Token ids (unsigned 32-bit integers) of words in UTF-8 without white space, by a tokenizer that drops white space.
+
+    Many words are encoded as one text, with a marker between each two. Where the text has more marker tokens than were
+    put in, a word makes some too, and these words are encoded one by one.
     """
-    any_case = ignores_case(path)
-    stems, ends = [], []
-    for word in words:
-        end = ""
-        if word.isascii() and "<" not in word:
-            if any_case:
-                word = word.lower()
-            if word[-1:] in (".", ",") and word[-2:-1].isalpha():
-                word, end = word[:-1], word[-1]
-        stems.append(word)
-        ends.append(end)
-    different = list({*stems, *ends})
-    ids = {}
-    for at in range(0, len(different), ENCODED_AT_ONCE):
-        part = different[at : at + ENCODED_AT_ONCE]
-        ids.update((w, np.array(found, dtype=np.uint32).tobytes()) for w, found in zip(part, encode_all(path, part)))
-    return [ids[stem] + ids[end] for stem, end in zip(stems, ends)]
+    marker, found = _marker_id(path), []
+    for at in range(0, len(words), ENCODED_AT_ONCE):
+        part = words[at : at + ENCODED_AT_ONCE]
+        ids = np.array(encode_all(path, [BETWEEN.join(part).decode()])[0], dtype=np.uint32)
+        cuts = np.flatnonzero(ids == marker)
+        if len(cuts) == len(part) - 1:
+            data = ids.tobytes()
+            starts, ends = [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), len(data)]
+            found += [data[start:end] for start, end in zip(starts, ends)]
+        else:
+            found += [np.array(ids, dtype=np.uint32).tobytes() for ids in encode_all(path, [w.decode() for w in part])]
+    return found
 
 
 class Words:
@@ -104,12 +108,19 @@ class Words:
         found = []
         with without_cycle_search():
             for part in in_parts(texts):
-                split = [t.replace("\n", " ").split(" ") for t in part]
+                split = [self._cut(t) for t in part]
                 self._meet(set().union(*split))
                 found += [join(map(self.known.__getitem__, words)) for words in split]
         return found
 
-    def _meet(self, words: set[str]) -> None:
+    def _cut(self, text: str) -> list[bytes]:
+        """The text's words in UTF-8, in small letters where case doesn't matter. Special tokens, all with a ``<``, keep theirs."""
+        data = text.encode()
+        if b"<" not in data and ignores_case(self.path):
+            data = data.lower()
+        return data.replace(b"\n", b" ").split(b" ")
+
+    def _meet(self, words: set[bytes]) -> None:
         """See to it that ``known`` has all words."""
         if len(self.known) > KEPT_WORDS:
             # Words that still occur move on, and those that don't are forgotten the next time.
