@@ -11,6 +11,7 @@ elements marked as the article stay, also inside a form or an element marked as
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -24,9 +25,8 @@ from marquee.llm.tables import written
 
 # Weight of content against presentation falls with this power of the number of different presentations.
 DECAY = 0.9
-# Nodes under this importance are removed, if so many pages of the host and such a share of them have the node.
+# Nodes under this importance are removed, if such a share of the host's pages have the node.
 LOW = 0.3
-MIN_PAGES = 8
 MIN_SHARE = 0.01
 BROADCAST_NODES = 50_000
 
@@ -167,9 +167,23 @@ class Page:
                 self.texts[start:end] = [(0, " ", True)] * (end - start)
 
     def text(self, unimportant=frozenset()) -> str:
-        """All texts but those of unimportant nodes outside the article, white space as one space."""
+        """All texts but those of unimportant nodes outside the article, white space as one space.
+
+        Without an article, the node with most of the page's text is taken for it. If that node is unimportant, the site has
+        near copies of this page, which say nothing about what is a menu, and all texts stay.
+        """
+        if unimportant and not self.has_article():
+            sizes = Counter()
+            for node, text, _ in self.texts:
+                sizes[node] += len("".join(text.split()))
+            if max(sizes, key=sizes.get, default=0) in unimportant:
+                unimportant = frozenset()
         return " ".join("".join(t for node, t, stays in self.texts if stays or node not in unimportant).split())
 
+    def has_article(self) -> bool:
+        """Whether any text lies in an element that is marked as the article."""
+        return any(stays and not text.isspace() for _, text, stays in self.texts)
+
     def features(self) -> set[tuple[int, int, int]]:
         """(node, kind, value) of the page: each node, its presentation (1) and its texts (2), as hashes."""
         found = {(node, 0, 0) for node in self.children}
@@ -198,8 +212,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
             for host, html in zip(frame["host"], frame["html"]):
                 page = Page(html)
                 found = np.array(sorted(page.features()), dtype=np.int64)
-                has_article = any(stays and not text.isspace() for _, text, stays in page.texts)
-                rows.append((host, xxhash.xxh3_128_digest(found.tobytes()), has_article, *found.T))
+                rows.append((host, xxhash.xxh3_128_digest(found.tobytes()), page.has_article(), *found.T))
             yield pd.DataFrame(rows, columns=["host", "page", "has_article", "node", "kind", "value"])
 
     columns = "host string, page binary, has_article boolean, node array<long>, kind array<long>, value array<long>"
@@ -232,10 +245,10 @@ def unimportant_nodes(tree: DataFrame) -> DataFrame:
     """(host, nodes): the nodes of low importance of each host that has any.
 
     Each of them is on a hundredth of the host's pages or more, so there are at most a hundred times as many as
-    a page has on average.
+    a page has on average. A node that only one page has is important, as nothing shows that it repeats.
     """
     whole = tree.filter("node = 0").select(F.col("host").alias("_host"), F.col("pages").alias("all_pages"))
-    low = tree.filter((F.col("importance") < LOW) & (F.col("pages") >= MIN_PAGES) & (F.col("node") != 0))
+    low = tree.filter((F.col("importance") < LOW) & (F.col("node") != 0))
     low = low.join(whole, F.col("host") == F.col("_host")).filter(F.col("pages") >= MIN_SHARE * F.col("all_pages"))
     return low.groupBy("host").agg(F.collect_list("node").alias("nodes"))
 
@@ -244,6 +257,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """Per page: its id, url, text and n_chars.
 
     A missing page is an empty one, with an empty text. Pages whose address has no host form a site of their own.
+    Repeated rows each get their text, and pages of any length are read whole.
     """
     rows = pages.select(
         F.col(id_col).alias("id"),

@@ -59,3 +59,18 @@ def test_copies_of_a_page_without_an_article_keep_their_text(spark, groups):
     rows = [(i, f"http://site.example/{i}", f"<body><div><p>Story {i % groups} is told here.</p></div>", "x", "y") for i in range(200)]
     found = extract_text(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(found) == 200 and all(r.text == f"Story {r.page_id % groups} is told here." for r in found)
+
+
+def test_two_pages_are_enough_to_tell_a_menu(spark):
+    # Made-up pages: two different ones of a site, and two of another that differ in their date only.
+    menu = "<body><ul><li>Home<li>News</ul>"
+    pages = [
+        ("a", f"{menu}<p>The first of two stories."),
+        ("a", f"{menu}<p>Another story, told later."),
+        ("b", f"{menu}<p>A story that is there twice.</p><i>Monday</i>"),
+        ("b", f"{menu}<p>A story that is there twice.</p><i>Tuesday</i>"),
+    ]
+    rows = [(i, f"http://{host}.example/{i}", html, "x", "y") for i, (host, html) in enumerate(pages)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[0] == "The first of two stories." and found[1] == "Another story, told later."
+    assert found[2] == "Home News A story that is there twice. Monday" and found[3].endswith("twice. Tuesday")
