@@ -26,6 +26,8 @@ TOPIC_WORDS = {
 }
 OTHER_TOPIC = "general"
 MISSING = "(none)"
+# Scripts that write words without spaces between them. A character of theirs counts as a word.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 # Cells that one task rakes at most; with more, the work is spread.
 CELLS_A_TASK = 50_000
 BROADCAST_CELLS = 100_000
@@ -41,8 +43,8 @@ def topic(text: Column) -> Column:
 
 
 def tokens(text: Column) -> Column:
-    """The number of words separated by white space; 0 for a missing text."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
+    """The number of words separated by white space, or of characters in scripts without spaces; 0 for a missing text."""
+    return F.coalesce(F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")), F.lit(0)).cast("long")
 
 
 def _lift(group: list[str], target: Column, weight: Column, most: Column, cells: list[str]) -> Column:

@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm.mixing import mix, mix_corpus, rake
+from marquee.llm.mixing import mix, mix_corpus, rake, tokens
 from marquee.llm.tables import written
 
 DOCS = "doc_id long, text string, lang string, source string, mix string"
@@ -75,3 +75,9 @@ def test_odd_rows(spark):
         (1, 0, "(none)", "(none)", "general"), (None, 0, "s", "en", "general"), (2, 3, "s", "en", "legal"), (3, 2, "(none)", "fr", "general")
     }
     assert mix_corpus(spark.createDataFrame([], DOCS)).collect() == []
+
+
+def test_scripts_without_spaces_count_by_character(spark):
+    texts = ["two words", "漢字とカナ", "漢字 and words", " \n", "", None]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(tokens(F.col("text")).alias("n")).collect()
+    assert [r.n for r in found] == [2, 5, 4, 0, 0, 0]
