@@ -44,7 +44,10 @@ def topic(text: Column) -> Column:
 
 def tokens(text: Column) -> Column:
     """The number of words separated by white space, or of characters in scripts without spaces; 0 for a missing text."""
-    return F.coalesce(F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")), F.lit(0)).cast("long")
+    # Looking up each character's script takes long. No text without characters from Thai on has any of these scripts.
+    either = F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+"))
+    found = F.when(text.rlike(r"[\x{E00}-\x{10FFFF}]"), either).otherwise(F.regexp_count(text, F.lit(r"\S+")))
+    return F.coalesce(found, F.lit(0)).cast("long")
 
 
 def _lift(group: list[str], target: Column, weight: Column, most: Column, cells: list[str]) -> Column:
