@@ -11,7 +11,6 @@ a few thousand letters, and the scores of all windows are averaged.
 
 from __future__ import annotations
 
-import re
 import sys
 from dataclasses import dataclass
 
@@ -24,9 +23,8 @@ from pyspark.sql.functions import pandas_udf
 UNKNOWN = "und"
 # N-grams are hashed to so many places.
 PLACES = 1 << 14
-# Numbers that aren't decimal digits, such as fractions, count as word characters in patterns but are no letters.
-OTHER_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-NOT_LETTERS = re.compile(rf"[\W\d_{OTHER_NUMBERS}]+")
+# Whether each code point is a letter.
+IS_LETTER = np.fromiter((chr(c).isalpha() for c in range(sys.maxunicode + 1)), dtype=bool)
 WINDOW = 2000
 # Texts of each language to learn from, at most about so many, and landmarks among all of them.
 TEXTS_A_LANGUAGE = 500
@@ -35,9 +33,18 @@ RIDGE = 1e-2
 TEXTS_AT_ONCE = 128
 
 
+def only_letters(text: str) -> str:
+    """The text with one space in place of whatever stands between letters, and nothing before or after them."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    letters = IS_LETTER[codes]
+    kept = letters.copy()
+    kept[1:] |= letters[:-1]
+    return np.where(letters, codes, np.uint32(ord(" ")))[kept].tobytes().decode("utf-32-le").strip()
+
+
 def windows(text: str | None) -> list[str]:
     """The text in lower case and without anything but letters, in windows of equal length; none without letters."""
-    words = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    words = only_letters((text or "").lower())
     if not words:
         return []
     count = -(-len(words) // WINDOW)
@@ -148,7 +155,7 @@ def has_letters(text: Column) -> Column:
 
     @pandas_udf("boolean")
     def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([bool(NOT_LETTERS.sub("", t or "")) for t in texts], dtype=bool)
+        return pd.Series([bool(only_letters(t or "")) for t in texts], dtype=bool)
 
     return found(text)
 

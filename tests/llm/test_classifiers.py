@@ -7,7 +7,7 @@ import pytest
 from llm.samples import ODD_TEXTS, sentences
 
 from marquee.llm import jobs
-from marquee.llm.language import LanguageModel, fit_languages, predicted_language, present, similarity, windows
+from marquee.llm.language import LanguageModel, fit_languages, only_letters, predicted_language, present, similarity, windows
 from marquee.llm.quality import keep_good, score_quality, statistics
 
 DOCS = "doc_id long, text string, lang string, score string"
@@ -99,3 +99,11 @@ def test_scores_are_those_of_a_plain_kernel_regression():
     model = LanguageModel.fit(np.stack([present(t) for t in texts]), langs)
     found = similarity(np.stack([present(t) for t in texts]).astype(np.float32), model.landmarks) @ model.weights
     assert found[:, 0] == pytest.approx(kernel @ solved, abs=0.02)
+
+
+def test_only_letters_stay_of_a_text():
+    """Fractions, digits of any script, signs and lone surrogates are no letters."""
+    assert only_letters(" ½ «Ça  va», 3²٣_ok\ud800 слово\n") == "Ça va ok слово"
+    assert [only_letters(t) for t in ("", " \n", "7", "a", "語")] == ["", "", "", "a", "語"]
+    every = "".join(map(chr, range(0x30000)))
+    assert only_letters(every).replace(" ", "") == "".join(filter(str.isalpha, every))
