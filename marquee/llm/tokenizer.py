@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +22,9 @@ KEPT_WORDS = 250_000
 ENCODED_AT_ONCE = 2_000
 MARKER = "~"
 BETWEEN = f" {MARKER} ".encode()
+# Most words are small Latin letters, with or without marks behind them.
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+PLAIN = re.compile(rf"([{LETTERS}]+)([!-/:-@\[-`{{-~]*)")
 
 
 @lru_cache(maxsize=2)
@@ -66,7 +71,7 @@ def encode_all(path: str, texts: list[str]) -> list[list[int]]:
 @lru_cache(maxsize=2)
 def ignores_case(path: str) -> bool:
     """Whether ASCII letters get the same tokens as capitals and as small letters."""
-    letters = "abcdefghijklmnopqrstuvwxyz"
+    letters = LETTERS[:26]
     return encode_all(path, [letters])[0] == encode_all(path, [letters.upper()])[0]
 
 
@@ -76,9 +81,51 @@ def _marker_id(path: str) -> int:
     return encode_all(path, [MARKER])[0][0]
 
 
+@lru_cache(maxsize=2)
+def letter_forms(path: str) -> dict[int, str] | None:
+    """What the tokenizer's merges get for each of ``LETTERS``; None unless they get runs of these apart from marks behind them."""
+    tokenizer = load(path)
+
+    def parts(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    forms = {ord(letter): "".join(parts(letter)) for letter in LETTERS}
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    apart = all(parts(LETTERS + marks) == [LETTERS.translate(forms), marks] for marks in [*".,;:!?$%&*#'-", "?!", "$$$"])
+    return forms if apart and all("<" in token for token in added) else None
+
+
+@lru_cache(maxsize=10_000)
+def _marks(path: str, marks: str) -> bytes:
+    return array("I", encode_all(path, [marks])[0]).tobytes()
+
+
 def encode_words(path: str, words: list[bytes]) -> list[bytes]:
     """Token ids (unsigned 32-bit integers) of words in UTF-8 without white space, by a tokenizer that drops white space.
 
+    Words of small letters go straight to the tokenizer's merges, in the form in which it would hand them over.
+    """
+    forms = letter_forms(path)
+    if forms is None:
+        return _encode_together(path, words)
+    merge, found, others = load(path).model.tokenize, [], []
+    for at, word in enumerate(words):
+        if plain := PLAIN.fullmatch(word.decode()):
+            letters, marks = plain.groups()
+            ids = array("I", [token.id for token in merge(letters if letters.isascii() else letters.translate(forms))]).tobytes()
+            found.append(ids + _marks(path, marks) if marks else ids)
+        else:
+            found.append(b"")
+            others.append(at)
+    for at, ids in zip(others, _encode_together(path, [words[at] for at in others])):
+        found[at] = ids
+    return found
+
+
+def _encode_together(path: str, words: list[bytes]) -> list[bytes]:
+    """As :func:`encode_words`, for any words.
+
     Many words are encoded as one text, with a marker between each two. Where the text has more marker tokens than were
     put in, a word makes some too, and these words are encoded one by one.
     """

@@ -13,7 +13,7 @@ from marquee.llm import token_counts as counts
 from marquee.llm.byte_bpe import PATTERN, ByteBpe, Merges, byte_bpe_round_trip
 from marquee.llm.token_counts import count_in_chunks, count_tokens, token_counts
 from marquee.llm.token_files import document_digests, write_token_files
-from marquee.llm.tokenizer import encode_all
+from marquee.llm.tokenizer import encode_all, encode_words
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
@@ -36,6 +36,17 @@ def test_spliced_chunks_count_like_the_whole(file, chunk, overlap):
         assert count_in_chunks(path, text, chunk, overlap) == len(encode_all(path, [text])[0]), text[:60]
 
 
+def test_plain_words_go_straight_to_the_merges(monkeypatch):
+    """Made-up words; only those with something else than small letters and marks behind them are encoded as a text."""
+    path, whole = f"{FOLDER}/word_bpe_49k.json", []
+    plain = ["window", "größe,", "niño?!", "übrig$$$", "l'"]
+    others = ["", "it's", "e\u0301t\u00e9", "x1", "a.b", "Été", "~", "слово"]
+    monkeypatch.setattr("marquee.llm.tokenizer._encode_together", lambda path, words: whole.extend(words) or [b"".join(i.to_bytes(4, "little") for i in encode_all(path, [w.decode()])[0]) for w in words])
+    found = encode_words(path, [w.encode() for w in plain + others])
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in found] == encode_all(path, plain + others)
+    assert whole == [w.encode() for w in others]
+
+
 def test_counts_of_a_table(spark, monkeypatch):
     huge = " ".join(sentences(9, 400, 60))
     assert len(huge) > counts.HUGE
