@@ -132,30 +132,67 @@ def _largest_level(levels: str) -> Column:
     return F.aggregate(order, start, add)["best"]
 
 
+def _with_bounds(links: DataFrame, state: DataFrame) -> DataFrame:
+    """(person, colleague, level, reached, sure) for the links that can still decide a person's level, in both directions.
+
+    A level lies between ``least`` and ``level``. Where these are equal it is known. A colleague whose level can't be above
+    a person's least one has no say in it, and one whose least level reaches the person's is ``sure`` to count.
+    """
+    for end in ("one", "other"):
+        bounds = state.select(F.col("person").alias(end), F.struct(F.col("person").alias("id"), "least", "level").alias(f"{end}_end"))
+        links = links.join(bounds, end)
+    ways = F.array(*[F.struct(F.col(a).alias("own"), F.col(b).alias("far")) for a, b in [("one_end", "other_end"), ("other_end", "one_end")]])
+    links = links.select(F.explode(ways).alias("link")).select("link.*").filter("own.least < own.level and own.least < far.level")
+    return links.select(
+        F.col("own.id").alias("person"),
+        F.col("far.id").alias("colleague"),
+        F.col("own.level").alias("level"),
+        F.least("own.level", "far.level").alias("reached"),
+        (F.col("far.least") >= F.col("own.level")).alias("sure"),
+    )
+
+
+def _lowered(state: DataFrame, reached: DataFrame) -> tuple[DataFrame, bool]:
+    """``state`` with each level lowered to what the colleagues in ``reached`` (person, level, people) allow, and whether any fell."""
+    counts = reached.groupBy("person", "level").agg(F.sum("people").alias("people"))
+    levels = counts.groupBy("person").agg(F.collect_list(F.struct("level", "people")).alias("levels"))
+    now = F.greatest("least", F.coalesce(_largest_level("levels"), F.lit(0)))
+    fallen = state.join(levels, "person", "left").select("person", "least", "level", now.alias("now"))
+    seen = Observation()
+    fallen = fallen.observe(seen, F.count_if(F.col("now") < F.col("level")).alias("fallen"))
+    lowered = materialize(fallen.select("person", "least", F.col("now").alias("level")), "write")
+    return lowered, bool(seen.get["fallen"])
+
+
 def crew_circles(crew: DataFrame, names: DataFrame, unique_keys: bool = False) -> DataFrame:
     """Everyone's number of colleagues, and the largest k for which they are in a group of people with k colleagues in it.
 
     Levels begin at the number of colleagues. In each round a level falls to the largest k that k colleagues reach
     at that time, until none falls any more. That gives the same levels as removing weakly linked people again and again.
+
+    Nobody's level is below the number of others in their largest team. After one round over all links, this settles most
+    levels, and later rounds need only the few links that can still change one.
     """
-    together = teams(crew, unique_keys).select("members")
-    links = together.filter(F.size("members") > 1).select(F.explode("members").alias("nconst"), "members")
-    links = links.select("nconst", F.explode("members").alias("colleague")).filter("nconst != colleague").distinct()
+    together = teams(crew, unique_keys)
+    seats = together.select("team", F.size("members").alias("size"), F.explode("members").alias("nconst"))
+    people = seats.groupBy("nconst").agg((F.max("size") - 1).alias("least"))
+    people = materialize(people.select(F.monotonically_increasing_id().alias("person"), "nconst", "least"), "write")
+    numbered = seats.filter("size > 1").join(people, "nconst").groupBy("team").agg(F.array_sort(F.collect_list("person")).alias("members"))
+    # Each two colleagues are one link, from the lower number to the higher.
+    links = numbered.select("members", F.posexplode("members").alias("at", "one"))
+    links = links.select("one", F.explode(F.slice("members", F.col("at") + 2, F.size("members"))).alias("other")).distinct()
     links = materialize(links, "write")
-    people = together.select(F.explode("members").alias("nconst")).distinct()
-    counts = links.groupBy("nconst").agg(F.count("*").alias("colleagues"))
-    state = materialize(counts.withColumn("level", F.col("colleagues").cast("int")), "write")
-    falling = True
+    counts = links.select(F.explode(F.array("one", "other")).alias("person")).groupBy("person").agg(F.count("*").alias("colleagues"))
+    counts = materialize(people.join(counts, "person", "left").withColumn("colleagues", F.coalesce("colleagues", F.lit(0))), "write")
+    state = counts.select("person", "least", F.col("colleagues").cast("int").alias("level"))
+
+    one = F.lit(1).alias("people")
+    state, falling = _lowered(state, _with_bounds(links, state).select("person", F.col("reached").alias("level"), one))
+    near = materialize(_with_bounds(links, state), "write")
+    sure = materialize(near.filter("sure").groupBy("person", "level").agg(F.count("*").alias("people")), "write")
+    unsure = near.filter("not sure").select("person", "colleague")
     while falling:
-        reached = links.join(state.select(F.col("nconst").alias("colleague"), "level"), "colleague")
-        reached = reached.groupBy("nconst", "level").agg(F.count("*").alias("people"))
-        levels = reached.groupBy("nconst").agg(F.collect_list(F.struct("level", "people")).alias("levels"))
-        fallen = state.join(levels, "nconst").select("nconst", "colleagues", "level", _largest_level("levels").alias("now"))
-        seen = Observation()
-        fallen = fallen.observe(seen, F.count_if(F.col("now") < F.col("level")).alias("fallen"))
-        state = materialize(fallen.select("nconst", "colleagues", F.col("now").alias("level")), "write")
-        falling = bool(seen.get["fallen"])
-    found = people.join(state, "nconst", "left").select(
-        "nconst", F.coalesce("colleagues", F.lit(0)).alias("colleagues"), F.coalesce("level", F.lit(0)).alias("level")
-    )
+        levels = state.select(F.col("person").alias("colleague"), "level")
+        state, falling = _lowered(state, unsure.join(levels, "colleague").select("person", "level", one).unionByName(sure))
+    found = counts.select("person", "nconst", "colleagues").join(state, "person")
     return attach_names(found, names).select("nconst", "name", "colleagues", "level")

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from marquee.plans.network import crew_circles, crew_influence, degrees_of_separation
+from marquee.plans.network import _with_bounds, crew_circles, crew_influence, degrees_of_separation
 
 CREW = "tconst string, directors array<string>, writers array<string>"
 PEOPLE = [("p01", "Ada"), ("p01", "Ada"), ("p02", None), ("p04", " Bo")]
@@ -104,3 +104,10 @@ def test_levels_match_plain_peeling(spark, seed):
             left[other].discard(weakest)
     found = crew_circles(*tables(spark, rows)).collect()
     assert {r.nconst: (r.colleagues, r.level) for r in found} == expected and len(found) == len(expected)
+
+
+def test_links_that_cannot_change_a_level_are_left_out(spark):
+    """Only person 3 has an open level; 1 is sure to count for it, 2 has no say, and 4 may count."""
+    state = spark.createDataFrame([(1, 5, 5), (2, 1, 1), (3, 2, 4), (4, 3, 3)], "person long, least int, level int")
+    links = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 4)], "one long, other long")
+    assert sorted(map(tuple, _with_bounds(links, state).collect())) == [(3, 1, 4, 4, True), (3, 4, 4, 3, False)]
