@@ -8,12 +8,12 @@ result says so.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import attach_names
+from marquee.operators.passing import Network, People
 from marquee.plans.crew import title_crew_members
 from marquee.sources.storage import materialize, new_run_dir
 
@@ -78,42 +78,37 @@ def crew_influence(
     steps that lean on the two rounds before (Chebyshev's) need about a quarter of the rounds that plain
     passing on needs. Rounds end once nobody's influence changes by more than the fraction ``tolerance``.
     """
-    together = teams(crew, unique_keys).select(
-        "team", "members", "titles", F.when(F.size("members") > 1, F.col("titles") / (F.size("members") - 1)).alias("weight")
-    )
-    seats = together.select("team", "titles", "weight", F.explode("members").alias("nconst"))
-    # weight is null, and left out of sums, where someone works alone.
-    people = seats.groupBy("nconst").agg(
-        F.coalesce(F.sum(F.when(F.col("weight").isNotNull(), F.col("titles"))), F.lit(0)).alias("shared"), F.sum("weight").alias("weights")
-    )
-    people = materialize(people, "write")
-    everyone, alone = people.agg(F.count("*"), F.count_if(F.col("shared") == 0)).first()
+    network = Network(teams(crew, unique_keys))
+    numbers = network.people.values().map(lambda people: np.array([len(people.shared), np.count_nonzero(people.shared == 0)]))
+    everyone, alone = numbers.fold(np.zeros(2), np.add).tolist()
     # What each person has before anything is received, with the equal parts from people who work alone.
     own = (1 - passed_on) / (everyone - passed_on * alone) if everyone else 0.0
 
-    def received(state: DataFrame) -> DataFrame:
-        """The influence that reaches each person, by shared title of theirs, if everyone has ``part`` for each title."""
-        sums = seats.filter("weight is not null").join(state.select("nconst", "part"), "nconst").groupBy("team").agg(F.sum("part").alias("parts"))
-        given = together.join(sums, "team").select(F.explode("members").alias("nconst"), (F.col("weight") * F.col("parts")).alias("given"))
-        given = given.groupBy("nconst").agg(F.sum("given").alias("given"))
-        return state.join(given, "nconst").withColumn(
-            "next", (own + passed_on * (F.col("given") - F.col("weights") * F.col("part"))) / F.col("shared")
-        )
-
-    # A person's influence is ``part`` times their number of shared titles.
-    state = people.filter("shared > 0").withColumn("part", F.lit(1 / max(everyone, 1)) / F.col("shared")).withColumn("before", F.lit(0.0))
-    lean, change = 1.0, math.inf
-    while change > tolerance:
-        step = F.col("before") + lean * (F.col("next") - F.col("before"))
-        moved = received(state).select("nconst", "shared", "weights", step.alias("part"), F.col("part").alias("before"))
-        seen = Observation()
-        state = materialize(moved.observe(seen, F.max(F.abs(F.col("part") / F.col("before") - 1)).alias("change")), "write")
-        change = seen.get["change"] or 0.0
-        lean = 1 / (1 - passed_on**2 / 2) if lean == 1.0 else 1 / (1 - passed_on**2 * lean / 4)
-    influence = people.filter("shared = 0").select("nconst", F.lit(own).alias("influence")).unionByName(
-        state.select("nconst", (F.col("part") * F.col("shared")).alias("influence"))
-    )
-    return attach_names(influence, names).select("nconst", "name", "influence")
+    def begin(people: People) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Influence for each shared title now and one round before, and what is received at that."""
+        nothing = np.zeros(len(people.shared))
+        return np.where(people.shared > 0, 1 / everyone / np.maximum(people.shared, 1), own), nothing, nothing
+
+    def take(people: People, now: tuple, change: np.ndarray, done: int) -> tuple[tuple, float]:
+        part, before, received = now
+        received = received + change
+        after = (own + passed_on * (received - people.weights * part)) / np.maximum(people.shared, 1)
+        after = before + _lean(passed_on, done) * (after - before)
+        return (after, part, received), float(np.max(np.abs(after / part - 1), initial=0))
+
+    state = network.rounds(network.people.mapValues(begin), lambda now, _: now[0] - now[1], take, until=tolerance)
+    influence = network.people.join(state).mapValues(lambda both: both[1][0] * np.maximum(both[0].shared, 1))
+    found = network.table(influence, "influence")
+    network.release()
+    return attach_names(found, names).select("nconst", "name", "influence")
+
+
+def _lean(passed_on: float, done: int) -> float:
+    """How far a round goes from the one before the last towards what is received."""
+    lean = 1.0
+    for i in range(1, done):
+        lean = 1 / (1 - passed_on**2 * lean / (2 if i == 1 else 4))
+    return lean
 
 
 # ---------------------------------------------------------------------------

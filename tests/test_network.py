@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from marquee.operators import passing
 from marquee.plans.network import _with_bounds, crew_circles, crew_influence, degrees_of_separation
 
 CREW = "tconst string, directors array<string>, writers array<string>"
@@ -111,3 +112,24 @@ def test_links_that_cannot_change_a_level_are_left_out(spark):
     state = spark.createDataFrame([(1, 5, 5), (2, 1, 1), (3, 2, 4), (4, 3, 3)], "person long, least int, level int")
     links = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 4)], "one long, other long")
     assert sorted(map(tuple, _with_bounds(links, state).collect())) == [(3, 1, 4, 4, True), (3, 4, 4, 3, False)]
+
+
+def test_numbers_pass_between_many_parts(spark, monkeypatch):
+    """However people and teams are divided, the answers are the same."""
+    crew, names = tables(spark, random_crew(7))
+    whole = [{r.nconst: r[2] for r in f(crew, names).collect()} for f in (degrees_of_separation, crew_influence)]
+    monkeypatch.setattr(passing, "SEATS_PER_PART", 40)
+    degrees, influence = [{r.nconst: r[2] for r in f(crew, names).collect()} for f in (degrees_of_separation, crew_influence)]
+    assert degrees == whole[0] and influence == pytest.approx(whole[1], rel=1e-5)
+
+
+def test_a_person_costs_one_number_for_each_part_of_the_teams(spark):
+    """Someone with thirty teams in one part sends a single number there, and gets one back."""
+    teams = spark.createDataFrame([(["busy", f"p{i:02}"], 1) for i in range(30)], "members array<string>, titles long")
+    network = passing.Network(teams)
+    ((part, people),) = network.people.collect()
+    sent = list(passing._hand_out(part, people, np.ones(31)))
+    assert [len(values) for _, (_, values) in sent] == [31]
+    ((_, (_, back)),) = passing._add_up((0, (network.teams.values().collect(), [sent[0][1]])))
+    assert back.tolist() == [60.0] + [2.0] * 30
+    network.release()
