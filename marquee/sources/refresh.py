@@ -12,7 +12,7 @@ from marquee.functions.parsing import text_field
 from marquee.operators.dedupe import distinct_by_key
 from marquee.schemas import KEY_COLUMN, RAW_COLUMNS, TABLES
 from marquee.sources.raw import read_table
-from marquee.sources.storage import new_run_dir
+from marquee.sources.storage import materialize, new_run_dir
 
 
 @dataclass
@@ -24,22 +24,28 @@ class Refresh:
     changes: DataFrame
 
 
-def compare_tables(old: DataFrame, new: DataFrame, table: str) -> DataFrame:
-    """Records of ``table`` that differ: table_name, key, change, changed_columns and the ``old`` record.
+def match_records(old: DataFrame, new: DataFrame, table: str) -> DataFrame:
+    """(key, old, new) for each record of ``table``, with null for a side that lacks it.
 
-    Fields are compared as exact text, but null, empty and the null marker are the same. Both sides are shuffled by key once,
-    which removes copies and joins them.
+    Both sides are shuffled by key once, which removes copies and joins them.
     """
-    key, others = KEY_COLUMN[table], RAW_COLUMNS[table][1:]
 
     def records(rows: DataFrame, side: str) -> DataFrame:
-        return distinct_by_key(rows.select(F.col(key).alias("key"), F.struct(*RAW_COLUMNS[table]).alias(side)), "key")
+        return distinct_by_key(rows.select(F.col(KEY_COLUMN[table]).alias("key"), F.struct(*RAW_COLUMNS[table]).alias(side)), "key")
+
+    return records(old, "old").join(records(new, "new"), "key", "full")
+
+
+def differences(both: DataFrame, table: str) -> DataFrame:
+    """Matched records of ``table`` that differ: table_name, key, change, changed_columns and the ``old`` record.
+
+    Fields are compared as exact text, but null, empty and the null marker are the same.
+    """
 
     def differs(column: str) -> Column:
         return ~text_field(F.col("old")[column]).eqNullSafe(text_field(F.col("new")[column]))
 
-    both = records(old, "old").join(records(new, "new"), "key", "full")
-    changed = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in others]))
+    changed = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in RAW_COLUMNS[table][1:]]))
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.size(changed) > 0, "changed")
     found = both.select(F.lit(table).alias("table_name"), "key", change.alias("change"), changed.alias("columns"), "old").filter("change is not null")
     return found.select(
@@ -57,10 +63,11 @@ def refresh_catalogue(spark: SparkSession, stored_dir: str, delivery_dir: str, o
     out = output_dir or new_run_dir(spark, "catalogue")
     parts = []
     for table in TABLES:
-        new = read_table(spark, delivery_dir, table).select(*RAW_COLUMNS[table])
-        distinct_by_key(new, KEY_COLUMN[table]).write.mode("errorifexists").parquet(f"{out}/{table}.parquet")
-        refreshed = read_table(spark, out, table)
-        found = compare_tables(read_table(spark, stored_dir, table), refreshed, table)
+        # Kept until both the refreshed table and the history are written from it.
+        both = materialize(match_records(read_table(spark, stored_dir, table), read_table(spark, delivery_dir, table), table))
+        both.filter("new is not null").select("new.*").write.mode("errorifexists").parquet(f"{out}/{table}.parquet")
+        found = differences(both, table)
         found.write.mode("errorifexists").parquet(f"{out}/history/{table}")
+        both.unpersist()
         parts.append(spark.read.schema(found.schema).parquet(f"{out}/history/{table}").drop("old"))
     return Refresh(out, f"{out}/history", reduce(DataFrame.unionByName, parts))
