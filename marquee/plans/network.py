@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marquee.operators.joins import attach_names
 from marquee.operators.passing import Network, People
 from marquee.plans.crew import title_crew_members
-from marquee.sources.storage import materialize, new_run_dir
+from marquee.sources.storage import materialize
 
 
 def teams(crew: DataFrame, unique_keys: bool = False) -> DataFrame:
@@ -35,30 +35,28 @@ def teams(crew: DataFrame, unique_keys: bool = False) -> DataFrame:
 def degrees_of_separation(crew: DataFrame, names: DataFrame, unique_keys: bool = False) -> DataFrame:
     """How many shared titles separate everyone from the person with the most titles (on a tie, the lowest id).
 
-    A breadth-first search: the people reached last lead to their teams, and those to people not reached before.
-    Members of one team differ by at most 1, so only the last two rounds have to be left out of what is new.
+    A breadth-first search: in each round the people reached last pass a mark on to their teams, which reaches everyone in them.
     People whom no chain of titles connects with the start have no row.
     """
-    spark = crew.sparkSession
-    together = teams(crew, unique_keys)
-    seats = together.select("team", "titles", F.explode("members").alias("nconst"))
-    busiest = seats.groupBy("nconst").agg(F.sum("titles").alias("titles")).orderBy(F.desc("titles"), "nconst").limit(1)
-    folder, degree = new_run_dir(spark, "degrees"), 0
-
-    def reached(*rounds: int) -> DataFrame:
-        return spark.read.schema("nconst string, degree int").parquet(*[f"{folder}/{r}" for r in rounds if r >= 0])
-
-    def write(people: DataFrame) -> None:
-        people.select("nconst", F.lit(degree).alias("degree")).write.parquet(f"{folder}/{degree}")
-
-    write(busiest)
-    while not reached(degree).isEmpty():
-        met = seats.join(reached(degree), "nconst", "left_semi").select("team").distinct()
-        people = together.join(met, "team", "left_semi").select(F.explode("members").alias("nconst")).distinct()
-        new = people.join(reached(degree - 1, degree), "nconst", "left_anti")
-        degree += 1
-        write(new)
-    return attach_names(reached(*range(degree + 1)), names).select("nconst", "name", "degree")
+    network = Network(teams(crew, unique_keys))
+
+    def busiest(ids: list[str], people: People) -> tuple[float, str]:
+        first = int(np.argmax(people.titles))
+        return -people.titles[first], ids[first]
+
+    known = network.ids.join(network.people).values()
+    start = known.filter(lambda both: both[0]).map(lambda both: busiest(*both)).fold((0.0, ""), min)[1]
+    starts = network.ids.mapValues(lambda ids: np.array([0.0 if i == start else np.nan for i in ids]))
+
+    def take(people: People, degrees: np.ndarray, marks: np.ndarray, degree: int) -> tuple[np.ndarray, int]:
+        new = np.isnan(degrees) & (marks > 0)
+        return np.where(new, float(degree), degrees), int(new.sum())
+
+    # The degree of people not yet reached is NaN.
+    degrees = network.rounds(starts, lambda degrees, degree: (degrees == degree - 1).astype(float), take, until=0)
+    found = network.table(degrees, "degree")
+    network.release()
+    return attach_names(found, names).select("nconst", "name", F.col("degree").cast("int").alias("degree"))
 
 
 # ---------------------------------------------------------------------------
